@@ -87,6 +87,30 @@ def insert_if_absent(stored: DataFrame, new: DataFrame, key: str, order_col: str
     rows twice changes nothing.
     """
     columns = stored.columns
-    first = first_per_key(new, key, order_col, columns)
+    first = first_per_key(new, key, order_col, [c for c in columns if c in new.columns])
     fresh = first.join(stored.select(key), on=key, how="left_anti")
     return stored.unionByName(fresh.select(*columns))
+
+
+def build_sales_model(lines: DataFrame, previous_orders: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The normalized model of a set of sales lines, as lazy DataFrames.
+
+    Returns ``products`` (first description per product id),
+    ``product_conflicts`` (ids with more than one description), ``customers``
+    (name and address combinations with ids) and ``orders`` (first line per
+    order id, date parsed).  With ``previous_orders`` the stored orders win
+    over new lines with the same id, so rebuilding over the same lines with
+    the stored orders as input changes nothing.
+    """
+    dated = lines.withColumn("order_date", parse_month_first("order_date"))
+    if previous_orders is None:
+        orders = loaded_orders(dated)
+    else:
+        orders = insert_if_absent(previous_orders.select(*ORDER_COLUMNS),
+                                  dated.select("row_id", *ORDER_COLUMNS), "order_id", "row_id")
+    return {
+        "products": extract_products(lines),
+        "product_conflicts": product_conflicts(lines),
+        "customers": extract_customers(lines),
+        "orders": orders,
+    }

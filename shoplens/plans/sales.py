@@ -273,6 +273,10 @@ def product_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------- loaded orders and subqueries
 
+SALES_MODEL_ORDERS_SQL = f"""WITH {LOADED_ORDERS_CTE}
+SELECT order_id, {MONTH_FIRST_DATE} AS order_date, customer_name, product_id, sales, quantity, profit
+FROM loaded"""
+
 CUSTOMER_TOTALS_SQL = f"""WITH {LOADED_ORDERS_CTE}
 SELECT customer_name, CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales FROM loaded GROUP BY customer_name"""
 

@@ -67,17 +67,21 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def save_table(df: DataFrame, database: str, name: str, location: str,
-               mode: str = "overwrite") -> str:
-    """Store ``df`` as Parquet table ``database.name`` under ``location``.
+def save_table(df: DataFrame, database: str, name: str, location: str) -> str:
+    """Write ``df`` as Parquet to ``location/name`` and register it as ``database.name``.
 
-    Creates the database when absent.  Returns the qualified table name.
+    Creates the database when absent.  The data folder must be new; an
+    existing catalog entry of the same name is replaced, but its data, written
+    elsewhere, is left alone (the tables are external).  Returns the qualified
+    table name.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    path = f"{location.rstrip('/')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
-    df.write.mode(mode).format("parquet").option("path", f"{location.rstrip('/')}/{name}") \
-        .saveAsTable(qualified)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     return qualified
 
 
