@@ -32,7 +32,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import shared_dir
+from shoplens.session import materialize
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "total_amount")
 ITEM_COLUMNS = ("item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct")
@@ -109,7 +109,8 @@ def _resolve_conflicts(occurrences: DataFrame, max_rounds: int) -> DataFrame:
     ``occurrences`` lists the shared ids of those candidates.  Returns the
     ``(batch_id, order_id)`` of the accepted ones.
     """
-    status = occurrences.select(*KEY).distinct().withColumn("status", F.lit("open")).checkpoint()
+    status = materialize(occurrences.select(*KEY).distinct().withColumn("status", F.lit("open")),
+                         "order_status")
     for _ in range(max_rounds):
         if status.where(F.col("status") == "open").isEmpty():
             return status.where(F.col("status") == "accepted").select(*KEY)
@@ -126,8 +127,8 @@ def _resolve_conflicts(occurrences: DataFrame, max_rounds: int) -> DataFrame:
                   .select(*KEY, F.when(F.col("status") != "open", F.col("status"))
                           .when(F.col("blocked"), "rejected")
                           .when(F.col("ready"), "accepted")
-                          .otherwise("open").alias("status"))
-                  .checkpoint())
+                          .otherwise("open").alias("status")))
+        status = materialize(status, "order_status")
     raise RuntimeError(f"order conflicts not resolved within {max_rounds} rounds")
 
 
@@ -135,18 +136,18 @@ def apply_batches(pending_orders: DataFrame, pending_items: DataFrame, stored_or
                   stored_items: DataFrame, customers: DataFrame, products: DataFrame,
                   max_rounds: int = 1000) -> BatchResult:
     """Apply all pending batches in ``batch_id`` order; see the module notes."""
-    shared_dir(pending_orders.sparkSession)
-    static = _static_rules(pending_orders, pending_items, stored_orders, stored_items,
-                           customers, products).checkpoint()
+    static = materialize(_static_rules(pending_orders, pending_items, stored_orders, stored_items,
+                                       customers, products), "order_rules")
     all_orders = (pending_orders.select(*KEY).unionByName(pending_items.select(*KEY)).distinct())
-    candidates = all_orders.join(static.select(*KEY), KEY, "left_anti").checkpoint()
+    candidates = all_orders.join(static.select(*KEY), KEY, "left_anti")
     ids = _candidate_ids(candidates, pending_items)
     shared = ids.groupBy("kind", "id").count().where(F.col("count") > 1).select("kind", "id")
-    conflicted = ids.join(shared, ["kind", "id"], "left_semi").checkpoint()
-    resolved = _resolve_conflicts(conflicted, max_rounds)
+    conflicted = materialize(ids.join(shared, ["kind", "id"], "left_semi"), "order_conflicts")
     # Candidates outside any conflict are accepted; conflicted ones as resolved.
-    accepted_keys = (candidates.join(conflicted.select(*KEY), KEY, "left_anti")
-                     .unionByName(resolved)).checkpoint()
+    accepted_keys = candidates.join(conflicted.select(*KEY), KEY, "left_anti")
+    if not conflicted.isEmpty():
+        accepted_keys = accepted_keys.unionByName(_resolve_conflicts(conflicted, max_rounds))
+    accepted_keys = materialize(accepted_keys, "accepted_orders")
 
     item_counts = pending_items.groupBy(*KEY).agg(F.count(F.lit(1)).alias("item_count"))
     accepted = (pending_orders.join(accepted_keys, KEY, "left_semi")

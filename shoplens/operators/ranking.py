@@ -6,7 +6,7 @@ ranks here are distributed instead:
 1. The rows are range-partitioned on a *total* sort order (the ranked value,
    then a unique tie-breaker), so even a value shared by a third of all rows
    is spread over many partitions.  Each partition is sorted locally and its
-   rows are numbered in order; the result is checkpointed to the shared
+   rows are numbered in order; the result is written once to the shared
    folder so that partition boundaries stay fixed for the next steps.
 2. Per-partition row counts (one row per partition, a bound fixed by the
    partition count) give each partition its starting offset, and are
@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import shared_dir
+from shoplens.session import materialize
 
 _METHODS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
 
@@ -44,12 +44,11 @@ def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     column), otherwise positions among tied rows are arbitrary.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranked")
     ranged = ranged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.session import shared_dir
+from shoplens.session import materialize
 
 _CHUNK = 8 << 20
 
@@ -143,8 +143,7 @@ def copy_files(spark: SparkSession, source: str, dest: str, tasks: int | None =
     copied = meta.select("path", "file_name").repartition(n, "path").mapInPandas(
         _copy_task(root_src, root_dst), _COPY_SCHEMA)
     # Run the copy once, now, and keep its per-file results; later actions reuse them.
-    shared_dir(spark)
-    return meta.join(copied, "path").drop("path").checkpoint(eager=True)
+    return materialize(meta.join(copied, "path").drop("path"), "copied_files")
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:

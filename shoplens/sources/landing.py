@@ -52,7 +52,7 @@ STAGING_SCHEMA = T.StructType([
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A double-quoted CSV field, doubled quotes inside it included.
-_QUOTED = r'"(?:[^"]|"")*"'
+_QUOTED = r'"[^"]*(?:""[^"]*)*"'
 # Marker that never occurs in a line, so that from_csv keeps empty fields apart from NULL.
 _NO_NULL = "\u0000"
 
@@ -63,12 +63,13 @@ def _field_count(text: Column) -> Column:
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
-def parse_lines(lines: DataFrame, header: str = HEADER) -> tuple[DataFrame, DataFrame]:
-    """Split landing lines into accepted staging rows and quarantined lines.
+def classify_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """Every landing line once, as accepted staging row or quarantined line.
 
-    Returns ``(accepted, quarantine)``: ``accepted`` has the columns of
-    :data:`STAGING_SCHEMA`; ``quarantine`` has ``file_name``, ``line_no``,
-    ``reason`` and the raw ``line``.
+    Columns: the staging columns (NULL for quarantined lines), ``outcome``
+    (``accepted`` or ``quarantined``), ``reason`` and the raw ``line`` (both
+    NULL for accepted lines).  Header lines of accepted files are left out.
+    Computing both outcomes in one projection parses each line exactly once.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     headers = (lines.where(F.col("line_no") == 1)
@@ -89,44 +90,63 @@ def parse_lines(lines: DataFrame, header: str = HEADER) -> tuple[DataFrame, Data
     parsed = good.select("file_name", "line_no", "line",
                          _field_count(text).alias("_n"),
                          F.from_csv(text, schema, options).alias("_f"))
-    raw = {c: F.trim(F.col(f"_f.f{i}")) for i, c in enumerate(FIELD_COLUMNS)}
+    # Each step is its own projection: an expensive column used several times
+    # above is then computed once per line instead of once per use.
+    fields = parsed.select("file_name", "line_no", "line", "_n",
+                           *[F.trim(F.col(f"_f.f{i}")).alias(c) for i, c in enumerate(FIELD_COLUMNS)])
+    casts = {"row_id": "bigint", "quantity": "int", "sales": "decimal(10,2)",
+             "discount": "decimal(4,2)", "profit": "decimal(10,2)"}
+    typed = fields.select("*", *[F.col(c).try_cast(t).alias(f"_{c}") for c, t in casts.items()])
+
+    def bad_number(c: str, shape: str, optional: bool) -> Column:
+        wrong = ~F.coalesce(F.col(c).rlike(shape), F.lit(False)) | F.col(f"_{c}").isNull()
+        return ~(F.coalesce(F.col(c), F.lit("")) == "") & wrong if optional else wrong
 
-    def blank(c: str) -> Column:
-        return F.coalesce(raw[c], F.lit("")) == ""
-
-    number = {
-        "row_id": raw["row_id"].try_cast("bigint"),
-        "quantity": raw["quantity"].try_cast("int"),
-        "sales": raw["sales"].try_cast("decimal(10,2)"),
-        "discount": raw["discount"].try_cast("decimal(4,2)"),
-        "profit": raw["profit"].try_cast("decimal(10,2)"),
-    }
     reason = (F.when(F.col("_n") != len(FIELD_COLUMNS), "field_count")
-              .when(~F.coalesce(raw["row_id"].rlike(_INTEGER), F.lit(False)) | number["row_id"].isNull(),
-                    "bad_row_id")
-              .when(~blank("quantity") & (~raw["quantity"].rlike(_INTEGER) | number["quantity"].isNull()),
-                    "bad_quantity")
-              .when(~blank("sales") & (~raw["sales"].rlike(_DECIMAL) | number["sales"].isNull()),
-                    "bad_sales")
-              .when(~F.coalesce(raw["discount"].rlike(_DECIMAL), F.lit(False)) | number["discount"].isNull(),
-                    "bad_discount")
-              .when(~blank("profit") & (~raw["profit"].rlike(_DECIMAL) | number["profit"].isNull()),
-                    "bad_profit"))
-    checked = parsed.select("file_name", "line_no", "line", reason.alias("reason"),
-                            *[number[c].alias(c) if c in number else F.nullif(raw[c], F.lit("")).alias(c)
-                              for c in FIELD_COLUMNS])
-    accepted = checked.where(F.col("reason").isNull()).select(*STAGING_SCHEMA.fieldNames())
-    quarantine = rejected_file_lines.unionByName(
-        checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"))
+              .when(bad_number("row_id", _INTEGER, False), "bad_row_id")
+              .when(bad_number("quantity", _INTEGER, True), "bad_quantity")
+              .when(bad_number("sales", _DECIMAL, True), "bad_sales")
+              .when(bad_number("discount", _DECIMAL, False), "bad_discount")
+              .when(bad_number("profit", _DECIMAL, True), "bad_profit"))
+    judged = typed.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    values = [F.when(ok, F.col(f"_{c}") if c in casts else F.nullif(F.col(c), F.lit(""))).alias(c)
+              for c in FIELD_COLUMNS]
+    checked = judged.select("file_name", "line_no", *values,
+                            F.when(ok, "accepted").otherwise("quarantined").alias("outcome"),
+                            "reason", F.when(~ok, F.col("line")).alias("line"))
+    typed_nulls = [F.lit(None).cast(STAGING_SCHEMA[c].dataType).alias(c) for c in FIELD_COLUMNS]
+    whole_files = rejected_file_lines.select("file_name", "line_no", *typed_nulls,
+                                             F.lit("quarantined").alias("outcome"), "reason", "line")
+    return checked.unionByName(whole_files)
+
+
+def parse_lines(lines: DataFrame, header: str = HEADER) -> tuple[DataFrame, DataFrame]:
+    """Split landing lines into accepted staging rows and quarantined lines.
+
+    Returns ``(accepted, quarantine)``: ``accepted`` has the columns of
+    :data:`STAGING_SCHEMA`; ``quarantine`` has ``file_name``, ``line_no``,
+    ``reason`` and the raw ``line``.
+    """
+    classified = classify_lines(lines, header)
+    return split_outcomes(classified)
+
+
+def split_outcomes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, quarantine)`` views of classified lines."""
+    accepted = classified.where(F.col("outcome") == "accepted").select(*STAGING_SCHEMA.fieldNames())
+    quarantine = classified.where(F.col("outcome") == "quarantined").select(
+        "file_name", "line_no", "reason", "line")
     return accepted, quarantine
 
 
 def ingest(lines: DataFrame, staging_dir: str) -> str:
-    """Append the accepted lines of files not loaded before to the staging table.
+    """Append the lines of files not loaded before to the staging table.
 
-    Layout under ``staging_dir``: ``lines/`` and ``quarantine/`` partitioned
-    by ``load_id``, and ``loads/``, the list of loaded files per load, written
-    last as the commit record.  Readers see only committed loads (see
+    Layout under ``staging_dir``: ``lines/`` partitioned by ``load_id`` and
+    ``outcome`` (accepted rows and quarantined lines, written in one pass),
+    and ``loads/``, the list of loaded files per load, written last as the
+    commit record.  Readers see only committed loads (see
     :func:`read_staging`), so a load that dies half-way leaves nothing
     visible, and a rerun over files already loaded adds nothing.  Returns the
     new ``load_id``.
@@ -137,11 +157,9 @@ def ingest(lines: DataFrame, staging_dir: str) -> str:
     if _exists(spark, loads_path):
         done = spark.read.parquet(loads_path).select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
-    accepted, quarantine = parse_lines(lines)
     tag = F.lit(load_id).alias("load_id")
-    accepted.select("*", tag).write.mode("append").partitionBy("load_id").parquet(f"{staging_dir}/lines")
-    quarantine.select("*", tag).write.mode("append").partitionBy("load_id") \
-        .parquet(f"{staging_dir}/quarantine")
+    classify_lines(lines).select("*", tag).write.mode("append") \
+        .partitionBy("load_id", "outcome").parquet(f"{staging_dir}/lines")
     lines.select("file_name").distinct().select("file_name", tag) \
         .write.mode("append").parquet(loads_path)
     return load_id
@@ -149,15 +167,17 @@ def ingest(lines: DataFrame, staging_dir: str) -> str:
 
 def read_staging(spark: SparkSession, staging_dir: str, part: str = "lines") -> DataFrame:
     """Committed rows of the staging table (``part="lines"``) or its quarantine."""
-    data_path = f"{staging_dir}/{part}"
+    accepted_part = part == "lines"
+    data_path = f"{staging_dir}/lines"
     if not _exists(spark, f"{staging_dir}/loads") or not _exists(spark, data_path):
-        schema = STAGING_SCHEMA if part == "lines" else T.StructType([
+        schema = STAGING_SCHEMA if accepted_part else T.StructType([
             T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
             T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())])
         return spark.createDataFrame([], schema)
     committed = spark.read.parquet(f"{staging_dir}/loads").select("load_id").distinct()
-    data = spark.read.parquet(data_path)
-    return data.join(committed, "load_id", "left_semi").drop("load_id")
+    data = spark.read.parquet(data_path).join(committed, "load_id", "left_semi").drop("load_id")
+    accepted, quarantine = split_outcomes(data)
+    return accepted if accepted_part else quarantine
 
 
 def load_report(staging: DataFrame, n: int = 10) -> dict:

@@ -4,8 +4,8 @@ Each landing file arrives whole as rows ``(file_name, line_no, line)`` in a
 Parquet file, so one micro-batch always holds complete files and the
 per-file header check of :func:`shoplens.sources.landing.parse_lines`
 applies unchanged.  Accepted rows and quarantined lines of micro-batch ``n``
-are written to ``.../batch=n`` (overwritten if the batch is replayed after a
-failure), then a commit marker for ``n`` is written; readers only see
+are written in one pass to ``lines/batch=n`` (overwritten if the batch is
+replayed after a failure), then a commit marker for ``n`` is written; readers only see
 committed batches.  The stream's checkpoint records which files were taken,
 so a restart resumes without loss or repeats.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.sources.landing import STAGING_SCHEMA, parse_lines
+from shoplens.sources.landing import STAGING_SCHEMA, classify_lines, split_outcomes
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -35,9 +35,8 @@ def start(spark: SparkSession, source: str, checkpoint: str, staging: str,
     lines = reader.parquet(source)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted, quarantine = parse_lines(batch)
-        accepted.write.mode("overwrite").parquet(f"{staging}/lines/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{staging}/quarantine/batch={batch_id}")
+        classify_lines(batch).write.mode("overwrite").partitionBy("outcome") \
+            .parquet(f"{staging}/lines/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite") \
             .parquet(f"{staging}/commits/batch={batch_id}")
 
@@ -50,12 +49,14 @@ def read_committed(spark: SparkSession, staging: str, part: str = "lines") -> Da
     """Rows of committed micro-batches: accepted ``lines`` or ``quarantine``."""
     try:
         commits = spark.read.parquet(f"{staging}/commits")
-        data = spark.read.parquet(f"{staging}/{part}")
+        data = spark.read.parquet(f"{staging}/lines")
     except Exception as err:  # nothing committed yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return spark.createDataFrame([], STAGING_SCHEMA)
-    return data.join(commits.select("batch").distinct(), "batch", "left_semi").drop("batch")
+    committed = data.join(commits.select("batch").distinct(), "batch", "left_semi").drop("batch")
+    accepted, quarantine = split_outcomes(committed)
+    return accepted if part == "lines" else quarantine
 
 
 def staging_columns(staged: DataFrame) -> DataFrame:

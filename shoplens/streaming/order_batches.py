@@ -58,10 +58,11 @@ def _arrivals(spark: SparkSession, state: str, kind: str, schema: T.StructType)
 
 
 def committed_batches(spark: SparkSession, state: str) -> DataFrame:
+    """Batch ids listed in commit records; a group of batches commits with one record."""
     path = f"{state}/commits"
     if not _exists(spark, path):
         return spark.createDataFrame([], "batch_id long")
-    return spark.read.parquet(path).select("batch_id").distinct()
+    return spark.read.parquet(path).select(F.col("applied_batch").alias("batch_id")).distinct()
 
 
 def _applied(spark: SparkSession, state: str, part: str, base: DataFrame) -> DataFrame:
@@ -96,40 +97,55 @@ def _manifests(spark: SparkSession, state: str) -> DataFrame:
 
 def apply_ready(spark: SparkSession, state: str, base: dict[str, DataFrame],
                 order_schema: T.StructType, item_schema: T.StructType) -> list[int]:
-    """Apply, in ascending ``batch_id``, every closed batch whose rows have all arrived.
+    """Apply every closed batch whose rows have all arrived, in ascending ``batch_id``.
 
     Stops at the first closed batch that is still missing rows, so batches
-    never apply out of order.  Returns the batch ids applied by this call.
+    never apply out of order.  All ready batches are applied together by one
+    set-based call, which gives the same result as applying them one by one.
+    Returns the batch ids applied by this call.
     """
-    applied = []
     with _APPLY_LOCK:
         done = {r.batch_id for r in committed_batches(spark, state).collect()}
-        closed = sorted((r.batch_id, r.order_rows, r.item_rows) for r in _manifests(spark, state).collect())
+        closed = sorted((r.batch_id, r.order_rows, r.item_rows) for r in _manifests(spark, state).collect()
+                        if r.batch_id not in done)
+        if not closed:
+            return []
+        heads = _arrivals(spark, state, "orders", order_schema)
+        lines = _arrivals(spark, state, "items", item_schema)
+        open_ids = [b for b, _, _ in closed]
+        arrived = {}
+        for kind, df in (("orders", heads), ("items", lines)):
+            counts = df.where(F.col("batch_id").isin(open_ids)).groupBy("batch_id").count().collect()
+            arrived[kind] = {r.batch_id: r["count"] for r in counts}
+        ready = []
         for batch_id, order_rows, item_rows in closed:
-            if batch_id in done:
-                continue
-            heads = _arrivals(spark, state, "orders", order_schema).where(F.col("batch_id") == batch_id)
-            lines = _arrivals(spark, state, "items", item_schema).where(F.col("batch_id") == batch_id)
-            if heads.count() < order_rows or lines.count() < item_rows:
+            if arrived["orders"].get(batch_id, 0) < order_rows or arrived["items"].get(batch_id, 0) < item_rows:
                 break
-            _apply_one(spark, state, base, batch_id, heads, lines)
-            applied.append(batch_id)
-    return applied
+            ready.append(batch_id)
+        if ready:
+            _apply_group(spark, state, base, ready, heads.where(F.col("batch_id").isin(ready)),
+                         lines.where(F.col("batch_id").isin(ready)))
+        return ready
 
 
-def _apply_one(spark: SparkSession, state: str, base: dict[str, DataFrame], batch_id: int,
-               heads: DataFrame, lines: DataFrame) -> None:
+def _apply_group(spark: SparkSession, state: str, base: dict[str, DataFrame], batch_ids: list[int],
+                 heads: DataFrame, lines: DataFrame) -> None:
     stored_orders = _applied(spark, state, "orders", base["orders"])
     stored_items = _applied(spark, state, "items", base["items"])
     products = current_products(spark, state, base["products"])
     r = apply_batches(heads, lines, stored_orders, stored_items, base["customers"], products)
-    out = f"batch_id={batch_id}"
-    r.accepted.select(*base["orders"].columns).write.mode("overwrite").parquet(f"{state}/orders/{out}")
-    r.accepted_items.select(*base["items"].columns).write.mode("overwrite").parquet(f"{state}/items/{out}")
-    r.rejects.drop("batch_id").write.mode("overwrite").parquet(f"{state}/rejects/{out}")
-    r.products.write.mode("overwrite").parquet(f"{state}/products/{out}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
-        .parquet(f"{state}/commits/{out}")
+
+    def write(df: DataFrame, part: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch_id").parquet(f"{state}/{part}")
+
+    write(r.accepted.select("batch_id", *base["orders"].columns), "orders")
+    write(r.accepted_items.select("batch_id", *base["items"].columns), "items")
+    write(r.rejects, "rejects")
+    last = max(batch_ids)
+    r.products.write.mode("overwrite").parquet(f"{state}/products/batch_id={last}")
+    commit = spark.createDataFrame([(b,) for b in batch_ids], "applied_batch long").coalesce(1)
+    commit.write.mode("overwrite").parquet(f"{state}/commits/group={last}")
 
 
 def start(spark: SparkSession, sources: dict[str, str], state: str, base: dict[str, DataFrame],
