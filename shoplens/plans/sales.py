@@ -17,7 +17,7 @@ from shoplens.functions.dates import parse_month_first
 from shoplens.operators import aggregates as agg
 from shoplens.operators import filters, joins, normalize, ranking, subqueries
 from shoplens.plans.sql_parts import LOADED_ORDERS_CTE, MONTH_FIRST_DATE, SLASH_DATE
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import preview, read_table
 
 # Percentiles reported by the sales distribution job.
 SALES_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -111,6 +111,18 @@ def category_region_performance(spark: SparkSession, data_dir: str) -> DataFrame
     return agg.performance(_lines(spark, data_dir), ("category", "region"), with_count=True)
 
 
+SEGMENT_PERFORMANCE_SQL = """SELECT segment, count(*) AS line_count,
+       CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales,
+       CAST(sum(profit) AS DECIMAL(20,2)) AS total_profit,
+       CASE WHEN sum(sales) <> 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) END AS margin
+FROM retail_lines GROUP BY segment"""
+
+
+def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sales, profit and margin per customer segment."""
+    return agg.performance(_lines(spark, data_dir), ("segment",), with_count=True)
+
+
 DISCOUNT_IMPACT_SQL = """SELECT discount, count(*) AS line_count,
        CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales,
        CAST(sum(profit) AS DECIMAL(20,2)) AS total_profit,
@@ -150,6 +162,14 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------------- filters
 
+FIRST_TEN_LINES_SQL = "SELECT * FROM retail_lines ORDER BY row_id LIMIT 10"
+
+
+def first_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` staging lines by ``row_id``: the preview checked after a load."""
+    return preview(_lines(spark, data_dir), n, ["row_id"])
+
+
 TECHNOLOGY_LINES_SQL = """SELECT row_id, order_id, customer_name, product_id, category, sub_category,
        region, sales, profit FROM retail_lines WHERE category = 'Technology'"""
 

@@ -98,6 +98,14 @@ def delivered_split(spark: SparkSession, data_dir: str, status: str = "Delivered
 
 # ------------------------------------------------------------------- filters
 
+ALL_CUSTOMERS_SQL = "SELECT * FROM shop_customers"
+
+
+def all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer row with every column, as stored."""
+    return _t(spark, data_dir, "shop_customers")
+
+
 CUSTOMER_DIRECTORY_SQL = "SELECT first_name, last_name, city FROM shop_customers"
 
 

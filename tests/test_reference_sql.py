@@ -75,12 +75,15 @@ CASES = {
     "build_sales_model": (pipelines.build_sales_model, sales.SALES_MODEL_ORDERS_SQL),
     "stock_after_pending_items": (pipelines.stock_after_pending_items, pipelines.STOCK_AFTER_PENDING_ITEMS_SQL),
     "orders_by_month_range": (pipelines.orders_by_month_range, pipelines.AUGUST_2024_ORDERS_SQL),
+    "all_customers": (shop.all_customers, shop.ALL_CUSTOMERS_SQL),
+    "first_lines": (sales.first_lines, sales.FIRST_TEN_LINES_SQL),
+    "segment_performance": (sales.segment_performance, sales.SEGMENT_PERFORMANCE_SQL),
 }
 
 # Jobs whose row order is part of the result: the column compared in order (None: whole rows).
 ORDERED = {"status_summary": "total_revenue", "monthly_sales": "month", "products_by_sales": "total_sales",
            "categories_by_profit": "total_profit", "top_customers_by_lines": None, "top_customers": None,
-           "bottom_customers": None, "best_subcategory": None}
+           "bottom_customers": None, "best_subcategory": None, "first_lines": None}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
