@@ -13,7 +13,6 @@ so a restart resumes without loss or repeats.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,4 +61,4 @@ def read_committed(spark: SparkSession, staging: str, part: str = "lines") -> Da
 def staging_columns(staged: DataFrame) -> DataFrame:
     """The staging columns reported by the continuous ingest."""
     return staged.select("file_name", "line_no", "row_id", "order_id", "order_date", "customer_name",
-                         "sales", "quantity", "discount", "profit").where(F.col("line_no").isNotNull())
+                         "sales", "quantity", "discount", "profit")

@@ -27,7 +27,6 @@ only appended.
 from __future__ import annotations
 
 import threading
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,7 +187,3 @@ def read_part(spark: SparkSession, state: str, part: str) -> DataFrame:
     """Committed ``orders``, ``items`` or ``rejects`` written by the stream."""
     data = spark.read.parquet(f"{state}/{part}")
     return data.join(committed_batches(spark, state), "batch_id", "left_semi")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -157,3 +157,13 @@ def test_approximate_results_within_bounds(spark, odd):
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
         assert previous is None or q.sales_value >= previous
         previous = q.sales_value
+
+
+def test_insert_if_absent_keeps_stored_rows_and_is_idempotent(spark):
+    stored = spark.createDataFrame([("A1", D("1.00"))], "order_id string, sales decimal(10,2)")
+    new = spark.createDataFrame([(9, "A1", D("5.00")), (4, "B2", D("3.00")), (2, "B2", D("7.00"))],
+                                "row_id long, order_id string, sales decimal(10,2)")
+    once = normalize.insert_if_absent(stored, new, "order_id", "row_id")
+    assert sorted(tuple(r) for r in once.collect()) == [("A1", D("1.00")), ("B2", D("7.00"))]
+    twice = normalize.insert_if_absent(once, new, "order_id", "row_id")
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
