@@ -32,13 +32,14 @@ def snake_case(name: str) -> str:
 def import_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Load CSV files with a header row; columns get snake_case names.
 
-    Every field is read as text (inference would turn ``01234`` into 1234),
+    Files in nested folders are read too.  Every field is read as text
+    (inference would turn ``01234`` into 1234),
     quoted fields may hold commas and doubled quotes, and surrounding spaces
     are kept.  With ``schema`` the columns are then cast by name with
     ``try_cast``, so a bad value becomes NULL instead of failing the load.
     Raises when two headers map to the same name.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("escape", '"').option("recursiveFileLookup", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("inferSchema", False).csv(path))
     names = [snake_case(c) for c in raw.columns]
@@ -97,22 +98,30 @@ _COPY_SCHEMA = T.StructType([
 ])
 
 
-def _copy_task(source_root: str, dest_root: str):
+def _copy_task(source_root: str, dest_root: str | None):
+    """Per-task file pass: stream each file (copying it when ``dest_root`` is set), count its lines."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import contextlib
+
         from pyarrow import fs as pafs
 
         src_fs, src_base = pafs.FileSystem.from_uri(_uri(source_root))
-        dst_fs, dst_base = pafs.FileSystem.from_uri(_uri(dest_root))
+        if dest_root is not None:
+            dst_fs, dst_base = pafs.FileSystem.from_uri(_uri(dest_root))
         for batch in batches:
             out = []
             for path, rel in zip(batch["path"], batch["file_name"]):
-                target = f"{dst_base.rstrip('/')}/{rel}"
-                dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                if dest_root is not None:
+                    target = f"{dst_base.rstrip('/')}/{rel}"
+                    dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    sink = dst_fs.open_output_stream(target)
+                else:
+                    sink = contextlib.nullcontext()
                 size, newlines, first, last = 0, 0, b"", b""
-                with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{rel}") as src, \
-                        dst_fs.open_output_stream(target) as dst:
+                with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{rel}") as src, sink as dst:
                     while chunk := src.read(_CHUNK):
-                        dst.write(chunk)
+                        if dst is not None:
+                            dst.write(chunk)
                         if size == 0 or b"\n" not in first:
                             first += chunk[:4096]
                         size += len(chunk)
@@ -146,6 +155,24 @@ def copy_files(spark: SparkSession, source: str, dest: str, tasks: int | None =
     return materialize(meta.join(copied, "path").drop("path"), "copied_files")
 
 
+def validate_files(spark: SparkSession, path: str, header: str, tasks: int | None = None) -> DataFrame:
+    """Check every file under ``path`` without copying it.
+
+    One row per file: ``file_name``, ``size``, ``modified_at``, ``non_empty``,
+    ``line_count``, ``data_rows`` (lines after the header) and ``header_ok``
+    (first line, without a trailing carriage return, equals ``header``).
+    """
+    meta = file_metadata(spark, path)
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scanned = meta.select("path", "file_name").repartition(n, "path").mapInPandas(
+        _copy_task(_qualified(spark, path), None), _COPY_SCHEMA)
+    checked = meta.join(scanned, "path")
+    return checked.select(
+        "file_name", "size", "modified_at", (F.col("size") > 0).alias("non_empty"), "line_count",
+        F.greatest(F.col("line_count") - 1, F.lit(0)).alias("data_rows"),
+        F.coalesce(F.col("first_line") == F.lit(header), F.lit(False)).alias("header_ok"))
+
+
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every text line under ``path`` with the file it came from (relative path)."""
     root = _qualified(spark, path)

@@ -167,3 +167,19 @@ def test_insert_if_absent_keeps_stored_rows_and_is_idempotent(spark):
     assert sorted(tuple(r) for r in once.collect()) == [("A1", D("1.00")), ("B2", D("7.00"))]
     twice = normalize.insert_if_absent(once, new, "order_id", "row_id")
     assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_year_range_equals_year_function(spark, odd):
+    from shoplens.functions.dates import year_range
+
+    customers = spark.read.parquet(f"{odd}/shop_customers.parquet")
+    by_range = customers.where(year_range("join_date", 2024))
+    by_function = customers.where(F.year("join_date") == 2024)
+    assert by_range.exceptAll(by_function).count() == 0 and by_function.exceptAll(by_range).count() == 0
+
+
+def test_today_is_fixed_by_as_of(spark):
+    from shoplens.functions.dates import today
+
+    row = spark.range(1).select(today(dt.date(2024, 5, 1)).alias("d"), today().alias("now")).first()
+    assert row.d == dt.date(2024, 5, 1) and isinstance(row.now, dt.date)

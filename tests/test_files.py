@@ -82,3 +82,11 @@ def test_table_helpers(spark, tmp_path):
     assert [r.id for r in preview(grown, 1, ["id"]).collect()] == [1]
     name = save_table(grown, "shop_test", "things", str(tmp_path / "wh"))
     assert spark.table(name).count() == 2
+
+
+def test_validate_files_without_copying(spark, tmp_path):
+    _write(tmp_path / "v" / "a.csv", HEADER + "\n1,X,Ann,01234,Paper,1.00\n")
+    _write(tmp_path / "v" / "b.csv", "wrong\n")
+    report = {r.file_name: r for r in files.validate_files(spark, str(tmp_path / "v"), HEADER).collect()}
+    assert (report["a.csv"].header_ok, report["a.csv"].data_rows, report["a.csv"].non_empty) == (True, 1, True)
+    assert (report["b.csv"].header_ok, report["b.csv"].line_count) == (False, 1)
