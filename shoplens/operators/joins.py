@@ -48,9 +48,9 @@ def name_totals(orders: DataFrame, customers: DataFrame, fan_out: bool = True,
     """Total ``value`` per customer name after joining orders to customers by name.
 
     The customer table has one row per name and address, so with ``fan_out``
-    an order is counted once per address of its customer, reproducing the
-    original report.  ``fan_out=False`` uses a semi join and gives true
-    totals.  NULL names never match.
+    an order is counted once per address of its customer, as the long-standing
+    customer report counts it.  ``fan_out=False`` uses a semi join and gives
+    true totals.  NULL names never match.
     """
     names = customers.select(key).where(F.col(key).isNotNull())
     if fan_out:

@@ -118,12 +118,12 @@ def _resolve_conflicts(occurrences: DataFrame, max_rounds: int) -> DataFrame:
         per_id = live.groupBy("kind", "id").agg(
             F.min("batch_id").alias("first_live"),
             F.min(F.when(F.col("status") == "accepted", F.col("batch_id"))).alias("first_accepted"))
-        verdict = (occurrences.join(per_id, ["kind", "id"])
+        decision = (occurrences.join(per_id, ["kind", "id"])
                    .groupBy(*KEY).agg(
                        F.bool_or(F.coalesce(F.col("first_accepted") < F.col("batch_id"), F.lit(False)))
                        .alias("blocked"),
                        F.bool_and(F.col("first_live") == F.col("batch_id")).alias("ready")))
-        status = (status.join(verdict, KEY, "left")
+        status = (status.join(decision, KEY, "left")
                   .select(*KEY, F.when(F.col("status") != "open", F.col("status"))
                           .when(F.col("blocked"), "rejected")
                           .when(F.col("ready"), "accepted")

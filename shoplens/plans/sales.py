@@ -359,7 +359,7 @@ SELECT customer_name, CAST(total_sales AS DECIMAL(20,2)) AS total_sales,
 def name_join_rank(spark: SparkSession, data_dir: str, fan_out: bool = True) -> DataFrame:
     """Loaded-order sales per name joined to the customer table by name, ranked.
 
-    With ``fan_out`` (the original report's behavior) a total is multiplied
+    With ``fan_out`` (the default, matching the long-standing customer report) a total is multiplied
     by the number of addresses of the name; see :func:`joins.name_totals`.
     """
     lines = _lines(spark, data_dir)

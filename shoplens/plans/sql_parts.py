@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries of the jobs (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements kept beside the jobs (DuckDB dialect)."""
 
 # The first line of every order: the row with the lowest row_id per order_id.
 LOADED_ORDERS_CTE = """loaded AS (

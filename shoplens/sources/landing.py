@@ -108,11 +108,11 @@ def classify_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
               .when(bad_number("sales", _DECIMAL, True), "bad_sales")
               .when(bad_number("discount", _DECIMAL, False), "bad_discount")
               .when(bad_number("profit", _DECIMAL, True), "bad_profit"))
-    judged = typed.select("*", reason.alias("reason"))
+    labelled = typed.select("*", reason.alias("reason"))
     ok = F.col("reason").isNull()
     values = [F.when(ok, F.col(f"_{c}") if c in casts else F.nullif(F.col(c), F.lit(""))).alias(c)
               for c in FIELD_COLUMNS]
-    checked = judged.select("file_name", "line_no", *values,
+    checked = labelled.select("file_name", "line_no", *values,
                             F.when(ok, "accepted").otherwise("quarantined").alias("outcome"),
                             "reason", F.when(~ok, F.col("line")).alias("line"))
     typed_nulls = [F.lit(None).cast(STAGING_SCHEMA[c].dataType).alias(c) for c in FIELD_COLUMNS]

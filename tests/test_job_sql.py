@@ -7,7 +7,7 @@ import pytest
 from shoplens.plans import pipelines, sales, shop
 from sqlcheck import as_multiset, norm_rows, sql_rows
 
-# (job, reference SQL, column whose order must match or None for the whole row order, ordered?)
+# job -> (job function, SQL stating the same result)
 CASES = {
     "product_categories": (shop.product_categories, shop.PRODUCT_CATEGORIES_SQL),
     "table_row_counts": (shop.table_row_counts, shop.TABLE_ROW_COUNTS_SQL),
@@ -87,7 +87,7 @@ ORDERED = {"status_summary": "total_revenue", "monthly_sales": "month", "product
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, odd, name):
+def test_job_matches_its_sql(spark, odd, name):
     job, sql = CASES[name]
     df = job(spark, odd)
     got, want = df.collect(), sql_rows(odd, sql)

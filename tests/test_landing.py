@@ -7,6 +7,8 @@ import decimal
 import os
 import re
 
+import pytest
+
 from shoplens.sources import landing
 from shoplens.sources.tables import read_table
 
@@ -14,7 +16,7 @@ INTEGER = re.compile(r"-?[0-9]+")
 DECIMAL = re.compile(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 
 
-def reference_parse(rows):
+def plain_parse(rows):
     """Plain-Python reading of landing lines: header check per file, then per-line rules."""
     by_file = {}
     for r in rows:
@@ -42,10 +44,11 @@ def reference_parse(rows):
     return accepted
 
 
-def test_ingest_matches_reference_and_rerun_adds_nothing(spark, tmp_path):
-    d = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_matches_plain_reader_and_rerun_adds_nothing(spark, tmp_path, folder):
+    d = f"{os.environ['TEST_DATA_DIR']}/{folder}"
     lines = read_table(spark, d, "export_lines")
-    want = reference_parse([r.asDict() for r in lines.collect()])
+    want = plain_parse([r.asDict() for r in lines.collect()])
     staging = str(tmp_path / "staging")
     landing.ingest(lines, staging)
     got_df = landing.read_staging(spark, staging)

@@ -13,7 +13,7 @@ from shoplens.sources.tables import read_table
 
 
 def sequential_apply(pending, items, stored_orders, stored_items, customers, products):
-    """Reference: apply batches one after another, order by order, in plain Python."""
+    """Apply batches one after another, order by order, in plain Python."""
     order_ids = {r["order_id"] for r in stored_orders}
     item_ids = {r["item_id"] for r in stored_items}
     customer_ids = {r["customer_id"] for r in customers}
@@ -93,6 +93,7 @@ PRODUCT_SCHEMA = "product_id long, product_name string, category string, unit_pr
 
 
 def _shop(spark):
+    # A made-up shop: two customers, three products (one with unknown stock), one stored order.
     day = dt.date(2025, 1, 2)
     stamp = dt.datetime(2025, 1, 2, 10, 0)
     customers = spark.createDataFrame([(1, "Ana"), (2, "Bo")], "customer_id long, first_name string")
