@@ -100,9 +100,12 @@ def applied_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the pending batches; return every rejected order with each rule it breaks."""
-    run = new_run_dir(spark, "order_batches")
-    write_batch_result(_apply(spark, data_dir), run)
+    """Write the rejects report of applying the pending batches: every rejected order and rule.
+
+    Only the report is stored; rejected orders change no table.
+    """
+    run = new_run_dir(spark, "order_rejects")
+    _apply(spark, data_dir).rejects.write.parquet(f"{run}/rejected_orders")
     return spark.read.parquet(f"{run}/rejected_orders")
 
 
