@@ -70,7 +70,8 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
 def save_table(df: DataFrame, database: str, name: str, location: str) -> str:
     """Write ``df`` as Parquet to ``location/name`` and register it as ``database.name``.
 
-    Creates the database when absent.  The data folder must be new; an
+    Creates the database when absent, with its own folder under ``location``
+    (never the process's working folder).  The data folder must be new; an
     existing catalog entry of the same name is replaced, but its data, written
     elsewhere, is left alone (the tables are external).  Returns the qualified
     table name.
@@ -78,7 +79,7 @@ def save_table(df: DataFrame, database: str, name: str, location: str) -> str:
     spark = df.sparkSession
     path = f"{location.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/_{database}.db'")
     qualified = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")

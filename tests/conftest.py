@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+ROOT_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start from the JVM's environment; let them import the package too.
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    os.environ["PYTHONPATH"] = os.pathsep.join([ROOT_DIR, *paths])
     session = (SparkSession.builder.master("local[4]").appName("shoplens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-test-"))
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shoplens-test-wh-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
