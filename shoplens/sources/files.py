@@ -12,9 +12,6 @@ comparing their lines as multisets per file.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,20 +95,27 @@ _COPY_SCHEMA = T.StructType([
 ])
 
 
-def _copy_task(source_root: str, dest_root: str | None):
-    """Per-task file pass: stream each file (copying it when ``dest_root`` is set), count its lines."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _copy_task(source_uri: str, dest_uri: str | None):
+    """Per-task file pass: stream each file (copying it when ``dest_uri`` is set), count its lines.
+
+    The returned function needs only pandas and pyarrow on the workers.
+    """
+    chunk_size = _CHUNK
+    columns = _COPY_SCHEMA.fieldNames()
+
+    def run(batches):
         import contextlib
 
+        import pandas as pd
         from pyarrow import fs as pafs
 
-        src_fs, src_base = pafs.FileSystem.from_uri(_uri(source_root))
-        if dest_root is not None:
-            dst_fs, dst_base = pafs.FileSystem.from_uri(_uri(dest_root))
+        src_fs, src_base = pafs.FileSystem.from_uri(source_uri)
+        if dest_uri is not None:
+            dst_fs, dst_base = pafs.FileSystem.from_uri(dest_uri)
         for batch in batches:
             out = []
             for path, rel in zip(batch["path"], batch["file_name"]):
-                if dest_root is not None:
+                if dest_uri is not None:
                     target = f"{dst_base.rstrip('/')}/{rel}"
                     dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                     sink = dst_fs.open_output_stream(target)
@@ -119,7 +123,7 @@ def _copy_task(source_root: str, dest_root: str | None):
                     sink = contextlib.nullcontext()
                 size, newlines, first, last = 0, 0, b"", b""
                 with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{rel}") as src, sink as dst:
-                    while chunk := src.read(_CHUNK):
+                    while chunk := src.read(chunk_size):
                         if dst is not None:
                             dst.write(chunk)
                         if size == 0 or b"\n" not in first:
@@ -130,7 +134,7 @@ def _copy_task(source_root: str, dest_root: str | None):
                 lines = newlines + (1 if size and last != b"\n" else 0)
                 head = first.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace") if size else None
                 out.append((path, size, lines, head))
-            yield pd.DataFrame(out, columns=[f.name for f in _COPY_SCHEMA.fields])
+            yield pd.DataFrame(out, columns=columns)
     return run
 
 
@@ -150,7 +154,7 @@ def copy_files(spark: SparkSession, source: str, dest: str, tasks: int | None =
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root_src, root_dst = _qualified(spark, source), _qualified(spark, dest)
     copied = meta.select("path", "file_name").repartition(n, "path").mapInPandas(
-        _copy_task(root_src, root_dst), _COPY_SCHEMA)
+        _copy_task(_uri(root_src), _uri(root_dst)), _COPY_SCHEMA)
     # Run the copy once, now, and keep its per-file results; later actions reuse them.
     return materialize(meta.join(copied, "path").drop("path"), "copied_files")
 
@@ -165,7 +169,7 @@ def validate_files(spark: SparkSession, path: str, header: str, tasks: int | Non
     meta = file_metadata(spark, path)
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     scanned = meta.select("path", "file_name").repartition(n, "path").mapInPandas(
-        _copy_task(_qualified(spark, path), None), _COPY_SCHEMA)
+        _copy_task(_uri(_qualified(spark, path)), None), _COPY_SCHEMA)
     checked = meta.join(scanned, "path")
     return checked.select(
         "file_name", "size", "modified_at", (F.col("size") > 0).alias("non_empty"), "line_count",
