@@ -14,5 +14,8 @@ def test_jobs_are_discovered():
 def test_run_writes_the_result(spark, odd, tmp_path):
     out = str(tmp_path / "totals")
     assert main(["run", "customer_totals", odd, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == spark.read.parquet(f"{odd}/retail_lines.parquet") \
-        .select("customer_name").distinct().count()
+    from shoplens.plans.sales import customer_totals
+
+    written = spark.read.parquet(out)
+    assert written.exceptAll(customer_totals(spark, odd)).count() == 0
+    assert written.count() == customer_totals(spark, odd).count()
