@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.dates import month_start, parse_month_first
+from shoplens.session import scoped_conf
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -24,11 +25,16 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, table: str,
-          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+          files_per_trigger: int | None = None, available_now: bool = True,
+          state_partitions: int = 8) -> StreamingQuery:
     """Start the stream from Parquet files landing in ``source``.
 
     Files are taken oldest first; ``files_per_trigger`` bounds each
-    micro-batch.  Snapshots go to ``table/batch=<id>``.
+    micro-batch.  Snapshots go to ``table/batch=<id>``.  The state holds one
+    row per month, so it is kept in ``state_partitions`` partitions (fixed
+    when the checkpoint is first created), whatever the session's shuffle
+    partition count; input is pre-aggregated in every task before it reaches
+    the state.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -41,7 +47,8 @@ def start(spark: SparkSession, source: str, schema: T.StructType, checkpoint: st
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write_snapshot))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return writer.start()
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
