@@ -84,14 +84,30 @@ def _apply(spark: SparkSession, data_dir: str):
 
 
 def write_batch_result(result, location: str) -> None:
-    """Store the next shop tables, the accepted orders and the rejects report."""
-    result.orders.write.parquet(f"{location}/shop_orders")
-    result.items.write.parquet(f"{location}/shop_order_items")
-    result.products.write.parquet(f"{location}/shop_products")
+    """Store what applying batches changed: appended orders and items, new stock, rejects.
+
+    The stored orders and items are not copied: the next orders table is the
+    stored one plus ``accepted_orders`` (the appended headers, with their
+    batch and item count), and likewise for items (see :func:`next_tables`).
+    Products, a catalog of bounded size, are written whole with the lowered
+    stock.  The rejects report goes to ``rejected_orders``.
+    """
     result.accepted.write.parquet(f"{location}/accepted_orders")
+    result.accepted_items.write.parquet(f"{location}/accepted_items")
+    result.products.write.parquet(f"{location}/shop_products")
     result.rejects.write.parquet(f"{location}/rejected_orders")
 
 
+def next_tables(spark: SparkSession, data_dir: str, location: str) -> dict[str, DataFrame]:
+    """The shop tables after a stored batch apply: stored rows plus the appended ones."""
+    orders, items = _t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_order_items")
+    added_orders = spark.read.parquet(f"{location}/accepted_orders").select(*orders.columns)
+    added_items = spark.read.parquet(f"{location}/accepted_items").select(*items.columns)
+    return {"shop_orders": orders.unionByName(added_orders),
+            "shop_order_items": items.unionByName(added_items),
+            "shop_products": spark.read.parquet(f"{location}/shop_products")}
+
+
 def applied_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending batches; return one row per accepted order with its item count."""
     run = new_run_dir(spark, "order_batches")
