@@ -80,16 +80,20 @@ def product_conflicts(lines: DataFrame) -> DataFrame:
             .where(F.col("description_count") > 1))
 
 
-def insert_if_absent(stored: DataFrame, new: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Stored rows unchanged, plus the first new row (lowest ``order_col``) of each absent key.
+def absent_rows(stored: DataFrame, new: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The first new row (lowest ``order_col``) of each key absent from ``stored``.
 
-    Stored rows win over new rows with the same key, so applying the same new
-    rows twice changes nothing.
+    Appending these rows to ``stored`` is an insert-if-absent: stored rows win,
+    and a second run over the same new rows finds nothing to add.
     """
     columns = stored.columns
     first = first_per_key(new, key, order_col, [c for c in columns if c in new.columns])
-    fresh = first.join(stored.select(key), on=key, how="left_anti")
-    return stored.unionByName(fresh.select(*columns))
+    return first.join(stored.select(key), on=key, how="left_anti").select(*columns)
+
+
+def insert_if_absent(stored: DataFrame, new: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Stored rows unchanged, plus the first new row of each absent key (see :func:`absent_rows`)."""
+    return stored.unionByName(absent_rows(stored, new, key, order_col))
 
 
 def build_sales_model(lines: DataFrame, previous_orders: DataFrame | None = None) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.dates import parse_month_first
 from shoplens.operators import layout, normalize
 from shoplens.operators.orders import adjust_stock, apply_batches
-from shoplens.session import new_run_dir
+from shoplens.session import materialize, new_run_dir
 from shoplens.sources import landing
 from shoplens.sources.tables import read_table, save_table
 
@@ -61,18 +61,29 @@ MERGE_COLUMNS = normalize.ORDER_COLUMNS
 def merge_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders plus, for each new order id in the landing files, its first new line.
 
-    Stored orders (built from the staging lines) win over landed lines with
-    the same id; merging the same lines again changes nothing.
+    The stored order table (built from the staging lines) is written once;
+    the merge then appends only the landed orders whose id it lacks, so the
+    stored orders win and a repeated merge appends nothing.
     """
     run = new_run_dir(spark, "merge")
-    stored = normalize.build_sales_model(_t(spark, data_dir, "retail_lines"))["orders"]
-    stored.write.parquet(f"{run}/orders_v1")
+    orders_path = f"{run}/orders"
+    normalize.build_sales_model(_t(spark, data_dir, "retail_lines"))["orders"].write.parquet(orders_path)
     staging = ingest_landing_files(spark, data_dir, f"{run}/staging")
-    landed = staging.withColumn("order_date", parse_month_first("order_date"))
-    merged = normalize.insert_if_absent(spark.read.parquet(f"{run}/orders_v1"),
-                                        landed.select("row_id", *MERGE_COLUMNS), "order_id", "row_id")
-    merged.write.parquet(f"{run}/orders_v2")
-    return spark.read.parquet(f"{run}/orders_v2")
+    merge_orders(spark, staging, orders_path)
+    return spark.read.parquet(orders_path)
+
+
+def merge_orders(spark: SparkSession, staged_lines: DataFrame, orders_path: str) -> int:
+    """Append to the order table at ``orders_path`` the first staged line of each new order id.
+
+    Order dates are parsed month first.  Returns the number of appended orders.
+    """
+    landed = staged_lines.withColumn("order_date", parse_month_first("order_date"))
+    fresh = normalize.absent_rows(spark.read.parquet(orders_path),
+                                  landed.select("row_id", *MERGE_COLUMNS), "order_id", "row_id")
+    fresh = materialize(fresh, "new_orders")
+    fresh.write.mode("append").parquet(orders_path)
+    return fresh.count()
 
 
 # -------------------------------------------------------------- order batches
