@@ -104,9 +104,9 @@ def apply_ready(spark: SparkSession, state: str, base: dict[str, DataFrame],
     Returns the batch ids applied by this call.
     """
     with _APPLY_LOCK:
-        done = {r.batch_id for r in committed_batches(spark, state).collect()}
-        closed = sorted((r.batch_id, r.order_rows, r.item_rows) for r in _manifests(spark, state).collect()
-                        if r.batch_id not in done)
+        # Only closed batches not yet applied reach the driver: a backlog, not the history.
+        waiting = _manifests(spark, state).join(committed_batches(spark, state), "batch_id", "left_anti")
+        closed = sorted((r.batch_id, r.order_rows, r.item_rows) for r in waiting.collect())
         if not closed:
             return []
         heads = _arrivals(spark, state, "orders", order_schema)
