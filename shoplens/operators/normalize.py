@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_month_first
@@ -28,14 +28,16 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
                   columns: Sequence[str]) -> DataFrame:
     """For each ``key``, the values of ``columns`` from its row with the lowest ``order_col``.
 
-    A hash-partitioned aggregate with a map-side partial step, so each task
-    ships at most one row per key; rows that tie on ``order_col`` must be
-    exact copies (as repeated export lines are).
+    A row number per key filtered to 1: Spark keeps only the first row per key
+    in every task before the shuffle (a partial per-group limit), so a key
+    shared by a third of all rows still ships at most one row per task.  Rows
+    that tie on ``order_col`` must be exact copies (as repeated export lines
+    are); any one of them is kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order_col)).alias("_first"))
-    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest])
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_col)))
+    return df.select(*keys, *rest, first.alias("_first")).where(F.col("_first") == 1).drop("_first")
 
 
 def loaded_orders(lines: DataFrame, columns: Sequence[str] = ORDER_COLUMNS,

@@ -67,3 +67,8 @@ def test_month_layout_prunes_other_months(spark, sf01, tmp_path):
     whole.collect()
     assert _scan_metric(whole, "numPartitions") > 12
     assert layout.read_all(spark, path).count() == spark.read.parquet(f"{sf01}/shop_orders.parquet").count()
+
+
+def test_first_line_per_order_is_limited_before_the_shuffle(spark, sf01):
+    plan = _plan(sales.customer_totals(spark, sf01))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
