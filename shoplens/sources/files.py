@@ -64,13 +64,21 @@ def append_csv(target: DataFrame, spark: SparkSession, path: str,
     return target.unionByName(typed, allowMissingColumns=True)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path``, empty ones included, with its path relative to ``path``.
+
+    The listing is Spark's own file index (built on the driver, as for any
+    file scan); a binary-file scan alone would leave out empty files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
+    listed = spark.createDataFrame([(f,) for f in files], "path string")
+    return listed.select("path", _relative(F.col("path"), _qualified(spark, path)).alias("file_name"))
+
+
 def file_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Name, size and modification time of every file under ``path`` (content not read)."""
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-              .select("path", "length", "modificationTime"))
-    root = _qualified(spark, path)
-    return listed.select(F.col("path"), _relative(F.col("path"), root).alias("file_name"),
-                         F.col("length").alias("size"), F.col("modificationTime").alias("modified_at"))
+    root = _uri(_qualified(spark, path))
+    return _per_file(spark, path, _stat_task(root), _STAT_SCHEMA)
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -87,14 +95,41 @@ def _relative(path_col, root: str):
     return F.substring(norm, len(root_norm) + 1, 1 << 30)
 
 
+_STAT_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("size", T.LongType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+
 _COPY_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
+    *_STAT_SCHEMA.fields,
     T.StructField("copied_bytes", T.LongType()),
     T.StructField("line_count", T.LongType()),
     T.StructField("first_line", T.StringType()),
 ])
 
 
+def _per_file(spark: SparkSession, path: str, task, schema: T.StructType, tasks: int | None = None) -> DataFrame:
+    """Run ``task`` over the file list of ``path``, spread over ``tasks`` tasks."""
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return list_files(spark, path).repartition(n, "path").mapInPandas(task, schema)
+
+
+def _stat_task(source_uri: str):
+    """Per-task file metadata; needs only pandas and pyarrow on the workers."""
+    columns = _STAT_SCHEMA.fieldNames()
+
+    def run(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        src_fs, src_base = pafs.FileSystem.from_uri(source_uri)
+        for batch in batches:
+            infos = [(rel, src_fs.get_file_info(f"{src_base.rstrip('/')}/{rel}")) for rel in batch["file_name"]]
+            yield pd.DataFrame([(rel, info.size, info.mtime) for rel, info in infos], columns=columns)
+    return run
+
+
 def _copy_task(source_uri: str, dest_uri: str | None):
     """Per-task file pass: stream each file (copying it when ``dest_uri`` is set), count its lines.
 
@@ -114,15 +149,17 @@ def _copy_task(source_uri: str, dest_uri: str | None):
             dst_fs, dst_base = pafs.FileSystem.from_uri(dest_uri)
         for batch in batches:
             out = []
-            for path, rel in zip(batch["path"], batch["file_name"]):
+            for rel in batch["file_name"]:
                 if dest_uri is not None:
                     target = f"{dst_base.rstrip('/')}/{rel}"
                     dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                     sink = dst_fs.open_output_stream(target)
                 else:
                     sink = contextlib.nullcontext()
+                source = f"{src_base.rstrip('/')}/{rel}"
+                info = src_fs.get_file_info(source)
                 size, newlines, first, last = 0, 0, b"", b""
-                with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{rel}") as src, sink as dst:
+                with src_fs.open_input_stream(source) as src, sink as dst:
                     while chunk := src.read(chunk_size):
                         if dst is not None:
                             dst.write(chunk)
@@ -133,7 +170,7 @@ def _copy_task(source_uri: str, dest_uri: str | None):
                         last = chunk[-1:]
                 lines = newlines + (1 if size and last != b"\n" else 0)
                 head = first.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace") if size else None
-                out.append((path, size, lines, head))
+                out.append((rel, info.size, info.mtime, size, lines, head))
             yield pd.DataFrame(out, columns=columns)
     return run
 
@@ -148,15 +185,11 @@ def copy_files(spark: SparkSession, source: str, dest: str, tasks: int | None =
     Returns one row per file: ``file_name`` (relative path), ``size``,
     ``modified_at``, ``copied_bytes``, ``line_count`` and ``first_line``.
     The file list is spread over ``tasks`` tasks (default: the shuffle
-    partition count).  The copy runs when this function is called.
+    partition count).  The copy runs when this function is called, once; the
+    per-file results are kept for later actions.
     """
-    meta = file_metadata(spark, source)
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    root_src, root_dst = _qualified(spark, source), _qualified(spark, dest)
-    copied = meta.select("path", "file_name").repartition(n, "path").mapInPandas(
-        _copy_task(_uri(root_src), _uri(root_dst)), _COPY_SCHEMA)
-    # Run the copy once, now, and keep its per-file results; later actions reuse them.
-    return materialize(meta.join(copied, "path").drop("path"), "copied_files")
+    task = _copy_task(_uri(_qualified(spark, source)), _uri(_qualified(spark, dest)))
+    return materialize(_per_file(spark, source, task, _COPY_SCHEMA, tasks), "copied_files")
 
 
 def validate_files(spark: SparkSession, path: str, header: str, tasks: int | None = None) -> DataFrame:
@@ -166,11 +199,8 @@ def validate_files(spark: SparkSession, path: str, header: str, tasks: int | Non
     ``line_count``, ``data_rows`` (lines after the header) and ``header_ok``
     (first line, without a trailing carriage return, equals ``header``).
     """
-    meta = file_metadata(spark, path)
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scanned = meta.select("path", "file_name").repartition(n, "path").mapInPandas(
-        _copy_task(_uri(_qualified(spark, path)), None), _COPY_SCHEMA)
-    checked = meta.join(scanned, "path")
+    task = _copy_task(_uri(_qualified(spark, path)), None)
+    checked = _per_file(spark, path, task, _COPY_SCHEMA, tasks)
     return checked.select(
         "file_name", "size", "modified_at", (F.col("size") > 0).alias("non_empty"), "line_count",
         F.greatest(F.col("line_count") - 1, F.lit(0)).alias("data_rows"),

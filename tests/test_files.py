@@ -54,8 +54,11 @@ def test_copy_validates_and_audits_every_file(spark, tmp_path):
     _write(src / "day1" / "a.csv", HEADER + "\r\n1,X,Ann,01234,Paper,1.00\r\n2,X,Ann,01234,Paper,1.00\r\n")
     _write(src / "day1" / "b.csv", HEADER.replace("Sales", "Revenue") + "\n3,Y,Bo,1,Paper,2\n")
     _write(src / "day2" / "c.csv", HEADER + "\n")
+    _write(src / "day2" / "empty.csv", "")
     report = {r.file_name: r for r in files.copy_and_audit(spark, str(src), str(dst), HEADER).collect()}
-    assert set(report) == {"day1/a.csv", "day1/b.csv", "day2/c.csv"}
+    assert set(report) == {"day1/a.csv", "day1/b.csv", "day2/c.csv", "day2/empty.csv"}
+    empty = report["day2/empty.csv"]
+    assert (empty.size, empty.line_count, empty.header_ok, empty.copied_rows) == (0, 0, False, 0)
     a, b, c = report["day1/a.csv"], report["day1/b.csv"], report["day2/c.csv"]
     assert (a.line_count, a.data_rows, a.header_ok, a.copied_rows, a.missing_rows, a.extra_rows) == (
         3, 2, True, 2, 0, 0)
@@ -87,6 +90,10 @@ def test_table_helpers(spark, tmp_path):
 def test_validate_files_without_copying(spark, tmp_path):
     _write(tmp_path / "v" / "a.csv", HEADER + "\n1,X,Ann,01234,Paper,1.00\n")
     _write(tmp_path / "v" / "b.csv", "wrong\n")
+    _write(tmp_path / "v" / "c.csv", "")
     report = {r.file_name: r for r in files.validate_files(spark, str(tmp_path / "v"), HEADER).collect()}
+    assert (report["c.csv"].non_empty, report["c.csv"].line_count) == (False, 0)
+    meta = {r.file_name: r.size for r in files.file_metadata(spark, str(tmp_path / "v")).collect()}
+    assert meta["c.csv"] == 0 and meta["b.csv"] == 6
     assert (report["a.csv"].header_ok, report["a.csv"].data_rows, report["a.csv"].non_empty) == (True, 1, True)
     assert (report["b.csv"].header_ok, report["b.csv"].line_count) == (False, 1)
