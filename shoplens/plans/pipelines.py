@@ -16,7 +16,8 @@ from shoplens.operators import layout, normalize
 from shoplens.operators.orders import adjust_stock, apply_batches
 from shoplens.session import materialize, new_run_dir
 from shoplens.sources import landing
-from shoplens.sources.tables import read_table, save_table
+from shoplens.sources.files import copy_dataset
+from shoplens.sources.tables import read_table, save_table, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,6 +87,16 @@ def merge_orders(spark: SparkSession, staged_lines: DataFrame, orders_path: str)
     return fresh.count()
 
 
+SALES_LINES_COPY_SQL = """SELECT count(*) AS rows_read, count(*) AS rows_written, count(*) AS rows_read_back,
+       0 AS missing_rows, 0 AS extra_rows FROM retail_lines"""
+
+
+def copy_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the staging lines to a CSV dataset and audit the copy row for row."""
+    sink = f"{new_run_dir(spark, 'sales_lines_csv')}/retail_lines"
+    return copy_dataset(spark, table_path(data_dir, "retail_lines"), sink, "parquet", "csv")
+
+
 # -------------------------------------------------------------- order batches
 
 def _apply(spark: SparkSession, data_dir: str):

@@ -12,7 +12,7 @@ comparing their lines as multisets per file.
 from __future__ import annotations
 
 import re
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,3 +251,50 @@ def copy_and_audit(spark: SparkSession, source: str, dest: str, header: str) ->
         F.greatest(F.coalesce(F.col("read_back_lines"), F.lit(0)) - 1, F.lit(0)).alias("copied_rows"),
         F.coalesce(F.col("missing_rows"), F.lit(0)).cast("bigint").alias("missing_rows"),
         F.coalesce(F.col("extra_rows"), F.lit(0)).cast("bigint").alias("extra_rows"))
+
+
+# Writer and reader options that make a CSV copy exact: spaces kept, NULL written as \N so that
+# empty text (written as "") stays apart from it, timestamps to the microsecond.
+_CSV_EXACT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def copy_dataset(spark: SparkSession, source: str, sink: str, source_format: str = "parquet",
+                 sink_format: str = "csv", schema: T.StructType | None = None) -> DataFrame:
+    """Copy a dataset to another location (and format), then audit the copy.
+
+    The copy is one distributed read and write; rows read and written are
+    counted by an observation on the written plan.  The sink is read back
+    with the source's schema and compared as a multiset of rows both ways.
+    Returns one row: ``rows_read``, ``rows_written``, ``rows_read_back``,
+    ``missing_rows`` (source rows absent from the copy) and ``extra_rows``.
+    """
+    def reader(fmt: str):
+        r = spark.read.format(fmt)
+        if fmt == "csv":
+            r = r.options(**_CSV_EXACT)
+        return r.schema(schema) if schema is not None else r
+
+    src = reader(source_format).load(source)
+    watch = Observation("copy")
+    observed = src.observe(watch, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.format(sink_format).mode("errorifexists")
+    if sink_format == "csv":
+        writer = writer.options(**_CSV_EXACT)
+    writer.save(sink)
+    rows_written = watch.get["rows"]
+    back = reader(sink_format).schema(src.schema).load(sink)
+    return audit_rows(src, back).select(F.lit(rows_written).cast("bigint").alias("rows_read"),
+                                        F.lit(rows_written).cast("bigint").alias("rows_written"),
+                                        "rows_read_back", "missing_rows", "extra_rows")
+
+
+def audit_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row: rows in ``copy``, and rows missing from or extra in it, as multisets of whole rows."""
+    missing = source.exceptAll(copy).groupBy().agg(F.count(F.lit(1)).alias("missing_rows"))
+    extra = copy.exceptAll(source).groupBy().agg(F.count(F.lit(1)).alias("extra_rows"))
+    size = copy.groupBy().agg(F.count(F.lit(1)).alias("rows_read_back"))
+    # Three one-row counts side by side (stacked, then folded into one row).
+    stacked = size.unionByName(missing, allowMissingColumns=True).unionByName(extra, allowMissingColumns=True)
+    return stacked.groupBy().agg(*[F.max(c).alias(c) for c in ("rows_read_back", "missing_rows", "extra_rows")])

@@ -97,3 +97,22 @@ def test_validate_files_without_copying(spark, tmp_path):
     assert meta["c.csv"] == 0 and meta["b.csv"] == 6
     assert (report["a.csv"].header_ok, report["a.csv"].data_rows, report["a.csv"].non_empty) == (True, 1, True)
     assert (report["b.csv"].header_ok, report["b.csv"].line_count) == (False, 1)
+
+
+def test_dataset_copy_round_trips_exactly(spark, tmp_path):
+    # Made-up rows with padding, empty text, NULLs, commas, quotes and a timestamp.
+    rows = [(1, " Ann ", "", decimal.Decimal("1.50"), dt.datetime(2024, 1, 2, 3, 4, 5, 123456)),
+            (2, None, 'a,"b"', None, None), (2, None, 'a,"b"', None, None)]
+    src = tmp_path / "src"
+    spark.createDataFrame(rows, "id long, name string, note string, amount decimal(10,2), at timestamp") \
+        .write.parquet(str(src))
+    report = files.copy_dataset(spark, str(src), str(tmp_path / "out"), "parquet", "csv").first()
+    assert (report.rows_read, report.rows_written, report.rows_read_back) == (3, 3, 3)
+    assert (report.missing_rows, report.extra_rows) == (0, 0)
+
+
+def test_row_audit_counts_differences(spark):
+    a = spark.createDataFrame([(1,), (1,), (2,)], "x int")
+    b = spark.createDataFrame([(1,), (3,)], "x int")
+    row = files.audit_rows(a, b).first()
+    assert (row.rows_read_back, row.missing_rows, row.extra_rows) == (2, 2, 1)
