@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import parse_month_first
+from shoplens.operators.ranking import global_positions
 
 # Columns of the normalized order table, in table order.
 ORDER_COLUMNS = ("order_id", "order_date", "customer_name", "product_id",
@@ -56,13 +57,17 @@ def loaded_orders(lines: DataFrame, columns: Sequence[str] = ORDER_COLUMNS,
 
 
 def extract_customers(lines: DataFrame, id_col: str = "customer_id") -> DataFrame:
-    """Distinct customer name and address combinations, each with a positive unique id.
+    """Distinct customer name and address combinations, each with a generated id.
 
     NULL equals NULL in the distinct; one name with three addresses gives
-    three rows.  Ids are unique and positive but not consecutive.
+    three rows.  Ids run 1 to n in the order of the values themselves, so a
+    rebuild over the same lines gives every customer the same id.  The
+    numbering is distributed (see :func:`global_positions`).
     """
     distinct = lines.select(*CUSTOMER_COLUMNS).distinct()
-    return distinct.select((F.monotonically_increasing_id() + 1).alias(id_col), *CUSTOMER_COLUMNS)
+    order = [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS]
+    numbered = global_positions(distinct, order, out="_position")
+    return numbered.select((F.col("_position") + 1).alias(id_col), *CUSTOMER_COLUMNS)
 
 
 def extract_products(lines: DataFrame) -> DataFrame:

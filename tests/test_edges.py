@@ -183,3 +183,9 @@ def test_today_is_fixed_by_as_of(spark):
 
     row = spark.range(1).select(today(dt.date(2024, 5, 1)).alias("d"), today().alias("now")).first()
     assert row.d == dt.date(2024, 5, 1) and isinstance(row.now, dt.date)
+
+
+def test_customer_ids_are_consecutive_and_stable(lines):
+    first = {tuple(r)[1:]: r.customer_id for r in normalize.extract_customers(lines).collect()}
+    again = {tuple(r)[1:]: r.customer_id for r in normalize.extract_customers(lines).collect()}
+    assert first == again and sorted(first.values()) == list(range(1, len(first) + 1))
