@@ -291,10 +291,19 @@ def copy_dataset(spark: SparkSession, source: str, sink: str, source_format: str
 
 
 def audit_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row: rows in ``copy``, and rows missing from or extra in it, as multisets of whole rows."""
-    missing = source.exceptAll(copy).groupBy().agg(F.count(F.lit(1)).alias("missing_rows"))
-    extra = copy.exceptAll(source).groupBy().agg(F.count(F.lit(1)).alias("extra_rows"))
-    size = copy.groupBy().agg(F.count(F.lit(1)).alias("rows_read_back"))
-    # Three one-row counts side by side (stacked, then folded into one row).
-    stacked = size.unionByName(missing, allowMissingColumns=True).unionByName(extra, allowMissingColumns=True)
-    return stacked.groupBy().agg(*[F.max(c).alias(c) for c in ("rows_read_back", "missing_rows", "extra_rows")])
+    """One row: rows in ``copy``, and rows missing from or extra in it, as multisets of whole rows.
+
+    Each side is counted per distinct row once, then the two counts meet in a
+    single full outer join on all columns (NULL equal to NULL), which gives
+    both directions of the difference in one pass.
+    """
+    cols = source.columns
+    src = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("_src"))
+    dst = copy.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_dst"))
+    cond = [src[c].eqNullSafe(dst[c]) for c in cols]
+    both = src.join(dst, cond, "full")
+    s, d = F.coalesce(F.col("_src"), F.lit(0)), F.coalesce(F.col("_dst"), F.lit(0))
+    return both.groupBy().agg(
+        F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias("rows_read_back"),
+        F.coalesce(F.sum(F.greatest(s - d, F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.greatest(d - s, F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"))
