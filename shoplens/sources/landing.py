@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.session import path_exists
+
 # Expected header of a sales export file, field by field.
 HEADER_FIELDS = (
     "Row ID", "Order ID", "Order Date", "Customer Name", "Segment", "Country", "City", "State",
@@ -49,6 +51,15 @@ STAGING_SCHEMA = T.StructType([
     T.StructField("profit", T.DecimalType(10, 2)),
 ])
 
+# Columns of the stored staging lines: classified lines plus the load they came in.
+STORED_SCHEMA = T.StructType([
+    *STAGING_SCHEMA.fields,
+    T.StructField("reason", T.StringType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("load_id", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A double-quoted CSV field, doubled quotes inside it included.
@@ -154,7 +165,7 @@ def ingest(lines: DataFrame, staging_dir: str) -> str:
     spark = lines.sparkSession
     load_id = uuid.uuid4().hex
     loads_path = f"{staging_dir}/loads"
-    if _exists(spark, loads_path):
+    if path_exists(spark, loads_path):
         done = spark.read.parquet(loads_path).select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
     tag = F.lit(load_id).alias("load_id")
@@ -169,13 +180,14 @@ def read_staging(spark: SparkSession, staging_dir: str, part: str = "lines") ->
     """Committed rows of the staging table (``part="lines"``) or its quarantine."""
     accepted_part = part == "lines"
     data_path = f"{staging_dir}/lines"
-    if not _exists(spark, f"{staging_dir}/loads") or not _exists(spark, data_path):
+    if not path_exists(spark, f"{staging_dir}/loads") or not path_exists(spark, data_path):
         schema = STAGING_SCHEMA if accepted_part else T.StructType([
             T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
             T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())])
         return spark.createDataFrame([], schema)
     committed = spark.read.parquet(f"{staging_dir}/loads").select("load_id").distinct()
-    data = spark.read.parquet(data_path).join(committed, "load_id", "left_semi").drop("load_id")
+    data = spark.read.schema(STORED_SCHEMA).parquet(data_path).join(committed, "load_id", "left_semi") \
+        .drop("load_id")
     accepted, quarantine = split_outcomes(data)
     return accepted if accepted_part else quarantine
 
@@ -187,10 +199,3 @@ def load_report(staging: DataFrame, n: int = 10) -> dict:
         "columns": [(f.name, f.dataType.simpleString()) for f in staging.schema.fields],
         "preview": staging.orderBy("file_name", "line_no").limit(n).collect(),
     }
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.sources.landing import STAGING_SCHEMA, classify_lines, split_outcomes
+from shoplens.session import path_exists
+from shoplens.sources.landing import STORED_SCHEMA, classify_lines, split_outcomes
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -46,13 +47,14 @@ def start(spark: SparkSession, source: str, checkpoint: str, staging: str,
 
 def read_committed(spark: SparkSession, staging: str, part: str = "lines") -> DataFrame:
     """Rows of committed micro-batches: accepted ``lines`` or ``quarantine``."""
-    try:
-        commits = spark.read.parquet(f"{staging}/commits")
-        data = spark.read.parquet(f"{staging}/lines")
-    except Exception as err:  # nothing committed yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], STAGING_SCHEMA)
+    if not path_exists(spark, f"{staging}/commits"):
+        empty = spark.createDataFrame([], STORED_SCHEMA).drop("load_id")
+        accepted, quarantine = split_outcomes(empty)
+        return accepted if part == "lines" else quarantine
+    commits = spark.read.schema("batch long").parquet(f"{staging}/commits")
+    fields = [f for f in STORED_SCHEMA.fields if f.name != "load_id"]
+    stored = T.StructType([*fields, T.StructField("batch", T.LongType())])
+    data = spark.read.schema(stored).parquet(f"{staging}/lines")
     committed = data.join(commits.select("batch").distinct(), "batch", "left_semi").drop("batch")
     accepted, quarantine = split_outcomes(committed)
     return accepted if part == "lines" else quarantine

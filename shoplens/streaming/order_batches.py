@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.orders import apply_batches
+from shoplens.session import path_exists
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -42,15 +43,9 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _arrivals(spark: SparkSession, state: str, kind: str, schema: T.StructType) -> DataFrame:
     path = f"{state}/arrivals/{kind}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])) \
         .parquet(path).drop("epoch")
@@ -59,14 +54,14 @@ def _arrivals(spark: SparkSession, state: str, kind: str, schema: T.StructType)
 def committed_batches(spark: SparkSession, state: str) -> DataFrame:
     """Batch ids listed in commit records; a group of batches commits with one record."""
     path = f"{state}/commits"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "batch_id long")
     return spark.read.parquet(path).select(F.col("applied_batch").alias("batch_id")).distinct()
 
 
 def _applied(spark: SparkSession, state: str, part: str, base: DataFrame) -> DataFrame:
     path = f"{state}/{part}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return base
     done = spark.read.parquet(path).join(committed_batches(spark, state), "batch_id", "left_semi")
     return base.unionByName(done.select(*base.columns))
@@ -75,7 +70,7 @@ def _applied(spark: SparkSession, state: str, part: str, base: DataFrame) -> Dat
 def current_products(spark: SparkSession, state: str, products: DataFrame) -> DataFrame:
     """Products with stock as left by the latest committed batch."""
     path = f"{state}/products"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return products
     versions = spark.read.parquet(path).join(committed_batches(spark, state), "batch_id", "left_semi")
     latest = versions.groupBy().agg(F.max("batch_id").alias("batch_id"))
@@ -88,7 +83,7 @@ _APPLY_LOCK = threading.Lock()
 
 def _manifests(spark: SparkSession, state: str) -> DataFrame:
     path = f"{state}/manifests"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     return spark.read.schema(T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("epoch", T.LongType())])) \
         .parquet(path).select(*MANIFEST_SCHEMA.fieldNames()).distinct()

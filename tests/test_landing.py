@@ -90,3 +90,11 @@ def test_odd_lines_quarantined_with_reasons(spark):
     reasons = {(r.file_name, r.line_no): r.reason for r in quarantine.collect()}
     assert reasons == {("a.csv", 3): "bad_sales", ("a.csv", 4): "bad_quantity", ("a.csv", 5): "field_count",
                        ("b.csv", 1): "bad_header", ("b.csv", 2): "bad_header"}
+
+
+def test_load_of_header_only_files_reads_back_empty(spark, tmp_path):
+    lines = spark.createDataFrame([("h.csv", 1, landing.HEADER)], "file_name string, line_no long, line string")
+    staging = str(tmp_path / "staging")
+    landing.ingest(lines, staging)
+    assert landing.read_staging(spark, staging).count() == 0
+    assert landing.read_staging(spark, staging, "quarantine").count() == 0
