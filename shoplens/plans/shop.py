@@ -249,6 +249,35 @@ def customer_order_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- integrity
 
+ORDER_TOTAL_MISMATCHES_SQL = """WITH items AS (SELECT DISTINCT * FROM shop_order_items),
+orders AS (SELECT DISTINCT order_id, total_amount FROM shop_orders),
+sums AS (SELECT order_id, sum(quantity * unit_price * (100 - discount_pct)) AS amount_x100
+         FROM items GROUP BY order_id)
+SELECT o.order_id, o.total_amount,
+       CAST(round(coalesce(s.amount_x100, 0) * 0.01, 2) AS DECIMAL(20,2)) AS items_total
+FROM orders o LEFT JOIN sums s ON o.order_id = s.order_id
+WHERE o.total_amount IS DISTINCT FROM CAST(round(coalesce(s.amount_x100, 0) * 0.01, 2) AS DECIMAL(20,2))"""
+
+
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their item lines after discount.
+
+    Each item line is worth ``quantity * unit_price * (100 - discount_pct) / 100``;
+    lines with no quantity count nothing and an order without items totals 0.
+    Repeated copies of an order or item row count once.  A NULL stored total
+    always differs.  Sums are exact decimals, rounded to cents at the end.
+    """
+    orders = _t(spark, data_dir, "shop_orders").select("order_id", "total_amount").distinct()
+    items = _t(spark, data_dir, "shop_order_items").distinct()
+    line_x100 = F.col("quantity") * F.col("unit_price") * (F.lit(100) - F.col("discount_pct"))
+    sums = items.groupBy("order_id").agg(F.sum(line_x100).alias("_x100"))
+    items_total = F.round(F.coalesce(F.col("_x100"), F.lit(0)) * F.lit(0.01).cast("decimal(3,2)"), 2) \
+        .cast("decimal(20,2)")
+    joined = orders.join(sums, "order_id", "left").select("order_id", "total_amount",
+                                                           items_total.alias("items_total"))
+    return joined.where(~F.col("total_amount").eqNullSafe(F.col("items_total")))
+
+
 DUPLICATE_OR_NULL_ORDER_IDS_SQL = """SELECT order_id, CASE WHEN order_id IS NULL THEN 'null' ELSE 'duplicate' END AS violation,
        count(*) AS row_count
 FROM shop_orders GROUP BY order_id HAVING order_id IS NULL OR count(*) > 1"""

@@ -76,6 +76,7 @@ CASES = {
     "stock_after_pending_items": (pipelines.stock_after_pending_items, pipelines.STOCK_AFTER_PENDING_ITEMS_SQL),
     "orders_by_month_range": (pipelines.orders_by_month_range, pipelines.AUGUST_2024_ORDERS_SQL),
     "all_customers": (shop.all_customers, shop.ALL_CUSTOMERS_SQL),
+    "order_total_mismatches": (shop.order_total_mismatches, shop.ORDER_TOTAL_MISMATCHES_SQL),
     "first_lines": (sales.first_lines, sales.FIRST_TEN_LINES_SQL),
     "segment_performance": (sales.segment_performance, sales.SEGMENT_PERFORMANCE_SQL),
 }
