@@ -41,11 +41,14 @@ def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     """Add the 0-based position of each row in ``order``, computed without a single-task sort.
 
     ``order`` must be a total order over the rows (ties broken by a unique
-    column), otherwise positions among tied rows are arbitrary.
+    column), otherwise positions among tied rows are arbitrary.  ``partitions``
+    fixes the number of ranges; by default the session's shuffle partition
+    count is used and adaptive execution may merge small neighbouring ranges.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a count, adaptive execution may merge neighbouring small ranges; merged
+    # partitions still hold contiguous ranges in order, and ids are taken in that same stage.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = (ranged.sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
     ranged = materialize(ranged, "ranked")
