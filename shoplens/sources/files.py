@@ -163,8 +163,9 @@ def _copy_task(source_uri: str, dest_uri: str | None):
                     while chunk := src.read(chunk_size):
                         if dst is not None:
                             dst.write(chunk)
-                        if size == 0 or b"\n" not in first:
-                            first += chunk[:4096]
+                        if b"\n" not in first:
+                            # Contiguous bytes up to the first line end, at most 1 MiB.
+                            first += chunk[:(1 << 20) - len(first)]
                         size += len(chunk)
                         newlines += chunk.count(b"\n")
                         last = chunk[-1:]

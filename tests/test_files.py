@@ -116,3 +116,10 @@ def test_row_audit_counts_differences(spark):
     b = spark.createDataFrame([(1,), (3,)], "x int")
     row = files.audit_rows(a, b).first()
     assert (row.rows_read_back, row.missing_rows, row.extra_rows) == (2, 2, 1)
+
+
+def test_header_found_across_chunk_boundaries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_CHUNK", 7)
+    _write(tmp_path / "w" / "a.csv", HEADER + "\n1,X,Ann,01234,Paper,1.00\n")
+    row = files.validate_files(spark, str(tmp_path / "w"), HEADER).first()
+    assert (row.header_ok, row.line_count) == (True, 2)
