@@ -364,7 +364,7 @@ def name_join_rank(spark: SparkSession, data_dir: str, fan_out: bool = True) ->
     """
     lines = _lines(spark, data_dir)
     orders = normalize.loaded_orders(lines, ("customer_name", "sales"))
-    customers = normalize.extract_customers(lines)
+    customers = lines.select(*normalize.CUSTOMER_COLUMNS).distinct()  # ids are not needed here
     totals = joins.name_totals(orders, customers, fan_out)
     return ranking.rank_rows(totals, "total_sales", "rank", ["customer_name"], out="sales_rank")
 
