@@ -108,3 +108,23 @@ def test_customer_records_are_the_distinct_addresses_with_unique_ids(spark, odd)
     assert as_multiset([tuple(r)[1:] for r in rows]) == as_multiset(sql_rows(odd, sales.CUSTOMER_RECORDS_SQL))
     ids = [r.customer_id for r in rows]
     assert len(set(ids)) == len(ids) and min(ids) > 0
+
+
+PRODUCT_CONFLICTS_SQL = """SELECT product_id, count(*) AS description_count FROM (
+  SELECT DISTINCT product_id, product_name, category, sub_category FROM retail_lines)
+GROUP BY product_id HAVING count(*) > 1"""
+
+
+def test_sales_model_build_writes_tables_and_conflicts(spark, odd, tmp_path):
+    from shoplens.operators import normalize
+    from shoplens.sources.tables import read_table
+
+    location = str(tmp_path / "model")
+    orders = pipelines.build_sales_model(spark, odd, location)
+    for name in ("products", "customers", "orders", "product_conflicts"):
+        assert spark.catalog.tableExists(f"sales.{name}")
+    assert orders.count() == spark.table("sales.orders").count()
+    conflicts = normalize.product_conflicts(read_table(spark, odd, "retail_lines"))
+    got = [(r.product_id, r.description_count) for r in conflicts.collect()]
+    assert as_multiset(got) == as_multiset(sql_rows(odd, PRODUCT_CONFLICTS_SQL))
+    assert spark.table("sales.product_conflicts").count() == len(got)
