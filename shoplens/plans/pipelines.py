@@ -34,7 +34,9 @@ def ingest_landing_files(spark: SparkSession, data_dir: str, staging_dir: str |
     """
     staging_dir = staging_dir or new_run_dir(spark, "staging")
     landing.ingest(_t(spark, data_dir, "export_lines"), staging_dir)
-    return landing.read_staging(spark, staging_dir)
+    staged = landing.read_staging(spark, staging_dir)
+    landing.load_report(staged)  # verifies columns and types; counts and previews the load
+    return staged
 
 
 # --------------------------------------------------------------- sales model
@@ -56,6 +58,22 @@ def build_sales_model(spark: SparkSession, data_dir: str, location: str | None =
     return spark.table(names["orders"])
 
 
+def customer_table(spark: SparkSession, data_dir: str, database: str = "sales") -> DataFrame:
+    """Write the customer table (distinct names and addresses with ids) and return it."""
+    location = new_run_dir(spark, "customers")
+    name = save_table(normalize.extract_customers(_t(spark, data_dir, "retail_lines")), database,
+                      "customers", location)
+    return spark.table(name)
+
+
+def product_table(spark: SparkSession, data_dir: str, database: str = "sales") -> DataFrame:
+    """Write the product table and the report of ids with conflicting descriptions; return the table."""
+    lines = _t(spark, data_dir, "retail_lines")
+    location = new_run_dir(spark, "products")
+    save_table(normalize.product_conflicts(lines), database, "product_conflicts", location)
+    return spark.table(save_table(normalize.extract_products(lines), database, "products", location))
+
+
 MERGE_COLUMNS = normalize.ORDER_COLUMNS
 
 

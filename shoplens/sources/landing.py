@@ -193,9 +193,16 @@ def read_staging(spark: SparkSession, staging_dir: str, part: str = "lines") ->
 
 
 def load_report(staging: DataFrame, n: int = 10) -> dict:
-    """Post-load checks: row count, column names and types, and a preview."""
+    """Post-load checks: row count, column names and types, and a preview.
+
+    Raises when the staging columns or their types are not the declared ones.
+    """
+    columns = [(f.name, f.dataType.simpleString()) for f in staging.schema.fields]
+    declared = [(f.name, f.dataType.simpleString()) for f in STAGING_SCHEMA.fields]
+    if columns != declared:
+        raise ValueError(f"staging columns {columns} differ from the declared {declared}")
     return {
         "row_count": staging.count(),
-        "columns": [(f.name, f.dataType.simpleString()) for f in staging.schema.fields],
+        "columns": columns,
         "preview": staging.orderBy("file_name", "line_no").limit(n).collect(),
     }

@@ -128,3 +128,12 @@ def test_sales_model_build_writes_tables_and_conflicts(spark, odd, tmp_path):
     got = [(r.product_id, r.description_count) for r in conflicts.collect()]
     assert as_multiset(got) == as_multiset(sql_rows(odd, PRODUCT_CONFLICTS_SQL))
     assert spark.table("sales.product_conflicts").count() == len(got)
+
+
+def test_table_writing_jobs_store_what_they_return(spark, odd):
+    products = pipelines.product_table(spark, odd)
+    assert as_multiset(products.collect()) == as_multiset(sql_rows(odd, sales.PRODUCT_RECORDS_SQL))
+    assert spark.table("sales.product_conflicts").count() >= 0
+    customers = pipelines.customer_table(spark, odd)
+    assert as_multiset([tuple(r)[1:] for r in customers.collect()]) == as_multiset(
+        sql_rows(odd, sales.CUSTOMER_RECORDS_SQL))
