@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,11 +14,10 @@ from shoplens.llm.word_hashes import LOWER
 END_ID = 1
 _END = END_ID.to_bytes(4, "little")
 #: Words kept per worker before the store starts afresh, which bounds its memory.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_200_000
 #: A control character that stands between words encoded in one call; it has an id of its own.
 MARK = b"\x7f"
-#: A comma or full stop that ends a word.
-_LAST_MARK = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
+_LAST_MARKS = (b",", b".")
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,12 +30,14 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words one after the other, so a
     word's ids are looked up once and reused.  The tokenizer must lower-case its
-    text, and split a comma or full stop that follows a letter from the word.
+    text, keep a run of letters together, and split punctuation from it.
     """
 
     def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         [self.mark] = self._ids([MARK])[0]
+        self.last_marks = {mark: self._ids([mark])[0].tobytes() for mark in _LAST_MARKS}
         self.kept_words = kept_words
         self.known: dict[bytes, bytes] = {}
 
@@ -46,23 +46,34 @@ class WordEncoder:
                 for found in self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call and tell their ids apart at the marks."""
-        plain = [word for word in words if MARK not in word]
+        """Encode new words; those of other than ASCII letters in one call, told apart at the marks."""
+        others = []
+        for word in words:
+            letters = word[:-1] if word[-1:] in _LAST_MARKS else word
+            if not (letters.isalpha() and letters.islower()):
+                others.append(word)
+                continue
+            ids = self.known.get(letters)
+            if ids is None:
+                ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters.decode())])
+                self.known[letters] = ids
+            if letters is not word:
+                self.known[word] = ids + self.last_marks[word[-1:]]
+        plain = [word for word in others if MARK not in word]
         joined = self._ids([(b" " + MARK + b" ").join([*plain, b""])])[0]
         ends, start = np.flatnonzero(joined == self.mark).tolist(), 0
         for word, end in zip(plain, ends, strict=True):
             self.known[word] = joined[start:end].tobytes()
             start = end + 1
-        if len(plain) < len(words):
-            marked = [word for word in words if MARK in word]
+        if len(plain) < len(others):
+            marked = [word for word in others if MARK in word]
             self.known.update(zip(marked, (ids.tobytes() for ids in self._ids(marked)), strict=True))
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids and the end id, as little-endian unsigned 32-bit integers."""
-        data = text.encode()
+    def encode(self, data: bytes) -> np.ndarray:
+        """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
         if b"<|" not in data:  # special tokens are matched before letters are lower-cased
             data = data.translate(LOWER)
-        words = _LAST_MARK.sub(rb" \1 ", data).replace(b"\n", b" ").split(b" ")
+        words = data.replace(b"\n", b" ").split(b" ")
         found = list(map(self.known.get, words))
         if None in found:
             missing = {word for word, ids in zip(words, found, strict=True) if ids is None}

@@ -129,8 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", t
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                pieces = [piece for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(),
-                                                        strict=True)
+                pieces = [piece for doc_id, text in zip(part["doc_id"].to_pylist(), utf8(part, "text"), strict=True)
                           for piece in filler.add(doc_id, encoder.encode(text))]
                 yield _piece_batch(pieces, part.schema.field("doc_id").type)
         if filler.filled:

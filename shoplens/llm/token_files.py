@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import tokenizer_file, word_encoder
-from shoplens.llm.tables import map_batches, read_table
+from shoplens.llm.tables import map_batches, read_table, utf8
 from shoplens.session import new_run_dir
 
 ORC_OPTIONS = {"compression": "zstd", "orc.create.index": "true", "orc.row.index.stride": "1000",
@@ -40,7 +40,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id",
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                ids = [encoder.encode(text) for text in part["text"].to_pylist()]
+                ids = [encoder.encode(text) for text in utf8(part, "text")]
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "file_start": pa.array(start + ends[:-1]),

@@ -37,7 +37,7 @@ def test_word_ids_equal_the_library():
     whole = Tokenizer.from_file(path)
     for encoder in (WordEncoder(path), WordEncoder(path, kept_words=5)):
         for text in odd_texts(400):
-            assert encoder.encode(text).tolist() == [*whole.encode(text, add_special_tokens=False).ids, END_ID]
+            assert encoder.encode(text.encode()).tolist() == [*whole.encode(text, add_special_tokens=False).ids, END_ID]
 
 
 def test_count_tokens_of_odd_rows(spark):
