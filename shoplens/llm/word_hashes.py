@@ -108,8 +108,8 @@ def shingle_set(data: bytes, size: int, separators: bytes = WHITE_SPACE) -> np.n
     return np.unique(window_hashes(words, min(size, len(words))))
 
 
-def covered_words(starts: np.ndarray, size: int, count: int) -> np.ndarray:
-    """Which of ``count`` words lie in a window of ``size`` words at one of ``starts``."""
+def covered_words(starts: np.ndarray, size: int | np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` words lie in a window that begins at one of ``starts``; ``size`` may differ by window."""
     change = np.zeros(count + 1, np.int32)
     np.add.at(change, starts, 1)
     np.add.at(change, np.minimum(starts + size, count), -1)
