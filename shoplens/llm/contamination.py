@@ -158,6 +158,14 @@ def cut_spans(found: DataFrame) -> DataFrame:
                                    "hits array<struct<start: int, end: int>>, items array<string>")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
+                      **options: int | str) -> DataFrame:
+    """``docs`` without the contaminated ones; the others keep all columns and their whole text."""
+    found = find_contamination(docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text")),
+                               benchmark, id_col="document", **options)
+    return found.where(~is_contaminated()).select("doc_id.*")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its benchmark hits and whether they make it contaminated."""
     found = find_contamination(read_table(spark, data_dir, "documents"),

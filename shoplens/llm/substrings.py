@@ -19,16 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.sketch import MAX_SKETCH_BYTES, build_sketch
 from shoplens.llm.tables import map_batches, read_table, utf8
 from shoplens.llm.word_hashes import covered_words, mix, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 7
-#: Cells of the sketch per character of text, in each of its two rows, and most bytes of both.  A
-#: larger corpus fills the sketch more and more windows pass it, but the result stays the same.
-CELLS_PER_CHAR = 0.16
-MAX_SKETCH_BYTES = 128 << 20
-_BLOCK = 1 << 16
 
 
 def anchors(words: np.ndarray, window: int, size: int) -> np.ndarray:
@@ -43,60 +39,6 @@ def anchors(words: np.ndarray, window: int, size: int) -> np.ndarray:
     return smallest
 
 
-class CountSketch:
-    """Which anchors were counted twice or more, with two rows of one bit per cell."""
-
-    def __init__(self, blocks: int):
-        self.blocks = blocks
-        self.bits = np.zeros((2 * blocks, _BLOCK // 8), np.uint8)
-
-    @staticmethod
-    def cells(keys: np.ndarray, blocks: int) -> list[np.ndarray]:
-        """The cell of each key in both rows; the second row's follow the first's."""
-        width = np.uint64(blocks * _BLOCK)
-        return [keys % width, mix(keys) % width + width]
-
-    def repeated(self, keys: np.ndarray) -> np.ndarray:
-        """Whether the smaller of each key's two counts is over one."""
-        bits = self.bits.reshape(-1)
-        found = [bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1
-                 for cell in self.cells(keys, self.blocks)]
-        return (found[0] & found[1]).astype(bool)
-
-
-def build_sketch(rows: DataFrame, window: int, size: int, max_bytes: int) -> CountSketch:
-    """Count the anchors of all texts in the tasks, merge the counts by block and gather the bits."""
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(min(max(chars * CELLS_PER_CHAR / _BLOCK, 1), max(max_bytes * 8 // (2 * _BLOCK), 1)))
-
-    def count(batch: pa.RecordBatch) -> dict:
-        keys = [np.empty(0, np.uint64)]
-        for text in utf8(batch, "text"):
-            found = anchors(word_hashes(text), window, size)
-            keys.append(found[np.diff(found, prepend=~found[:1]) != 0])
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-        keys = np.concatenate([keys, keys[counts > 1]])  # a second one stands for all further ones
-        cells = np.sort(np.concatenate(CountSketch.cells(keys, blocks)))
-        numbers, starts = np.unique(cells >> np.uint64(16), return_index=True)
-        parts = np.split((cells & np.uint64(_BLOCK - 1)).astype(np.uint16), starts[1:]) if len(cells) else []
-        return {"block": numbers.astype(np.int64), "cells": [part.tobytes() for part in parts]}
-
-    def merge(group: pa.Table) -> pa.Table:
-        counts = np.zeros(_BLOCK, np.uint8)
-        for cells in group["cells"]:
-            found = np.bincount(np.frombuffer(cells.as_py(), np.uint16), minlength=_BLOCK)
-            counts = np.minimum(counts + np.minimum(found, 2), 2).astype(np.uint8)
-        bits = np.packbits(counts > 1, bitorder="little").tobytes()
-        return pa.table({"block": group["block"][:1].cast(pa.int64()), "bits": pa.array([bits], pa.binary())})
-
-    merged = map_batches(rows, count, "block long, cells binary").groupBy("block").applyInArrow(
-        merge, "block long, bits binary")
-    sketch = CountSketch(blocks)
-    for row in merged.toLocalIterator():
-        sketch.bits[row.block] = np.frombuffer(row.bits, np.uint8)
-    return sketch
-
-
 def repeated_runs(rows: DataFrame, *, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS,
                   max_sketch_bytes: int = MAX_SKETCH_BYTES) -> DataFrame:
     """Runs of words, as ``doc_id, start, size``, whose windows also start in a document of smaller id.
@@ -105,7 +47,11 @@ def repeated_runs(rows: DataFrame, *, window: int = WINDOW_WORDS, anchor: int =
     documents share a window, only the first one's has to be compared with other
     batches.  So a window in a third of all documents is a few rows here.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(build_sketch(rows, window, anchor, max_sketch_bytes))
+    def counted(text: bytes) -> np.ndarray:
+        found = anchors(word_hashes(text), window, anchor)
+        return found[np.diff(found, prepend=~found[:1]) != 0]
+
+    shared = rows.sparkSession.sparkContext.broadcast(build_sketch(rows, counted, max_sketch_bytes))
 
     def candidates(batch: pa.RecordBatch) -> dict:
         keys, owners, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]

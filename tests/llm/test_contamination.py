@@ -2,7 +2,7 @@
 
 import re
 
-from shoplens.llm.contamination import cut_spans, find_contamination, is_contaminated, n_hit
+from shoplens.llm.contamination import cut_spans, drop_contaminated, find_contamination, is_contaminated, n_hit
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -47,6 +47,7 @@ def test_rule_and_cut(spark):
     docs = spark.createDataFrame([(1, f"Keep this. {PASSAGE}. And that."), (2, "y " * 1000 + PASSAGE)],
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [2]
     found = find_contamination(docs, items)
     assert {r.doc_id: r.bad for r in found.select("doc_id", is_contaminated().alias("bad")).collect()} == {
         1: True, 2: False}
