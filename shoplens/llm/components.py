@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .distinct(), "edges")
-    while True:
+    before = None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20, 0)"))).first()) != before:
+        before = now
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
         larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
@@ -27,9 +29,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tied = larger.join(smallest, "a")
         smaller = tied.select("a", F.col("root").alias("b")).union(
             tied.where("b > root").select("b", "root")).distinct()
-        following = materialize(smaller, "edges")
-        if following.exceptAll(edges).isEmpty() and edges.exceptAll(following).isEmpty():
-            break
-        edges = following
+        edges = materialize(smaller, "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select("b", "b").distinct())

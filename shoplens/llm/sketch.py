@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,31 +40,67 @@ class CountSketch:
         return (found[0] & found[1]).astype(bool)
 
 
+def _count_cells(df: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray],
+                 pack: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Count cells in every batch, add the counts up by block in the tasks, and pass them on packed."""
+    def count(batch: pa.RecordBatch) -> dict:
+        cells = np.sort(cells_of(batch))
+        numbers, starts = np.unique(cells >> np.uint64(16), return_index=True)
+        parts = np.split((cells & np.uint64(_BLOCK - 1)).astype(np.uint16), starts[1:]) if len(cells) else []
+        return {"block": numbers.astype(np.int64), "cells": [part.tobytes() for part in parts]}
+
+    def merge(group: pa.Table) -> pa.Table:
+        counts = np.zeros(_BLOCK, np.int64)
+        for cells in group["cells"]:
+            counts += np.bincount(np.frombuffer(cells.as_py(), np.uint16), minlength=_BLOCK)
+        return pa.table({"block": group["block"][:1].cast(pa.int64()),
+                         "packed": pa.array([pack(counts).tobytes()], pa.binary())})
+
+    merged = map_batches(df, count, "block long, cells binary").groupBy("block").applyInArrow(
+        merge, "block long, packed binary")
+    for row in merged.toLocalIterator():
+        yield row.block, np.frombuffer(row.packed, np.uint8)
+
+
 def build_sketch(rows: DataFrame, keys_of: Callable[[bytes], np.ndarray],
                  max_bytes: int = MAX_SKETCH_BYTES) -> CountSketch:
     """Count the keys of every ``text`` in the tasks, merge the counts by block and gather the bits."""
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(min(max(chars * CELLS_PER_CHAR / _BLOCK, 1), max(max_bytes * 8 // (2 * _BLOCK), 1)))
 
-    def count(batch: pa.RecordBatch) -> dict:
+    def cells(batch: pa.RecordBatch) -> np.ndarray:
         keys, counts = np.unique(np.concatenate([*map(keys_of, utf8(batch, "text"))]), return_counts=True)
         keys = np.concatenate([keys, keys[counts > 1]])  # a second one stands for all further ones
-        cells = np.sort(np.concatenate(CountSketch.cells(keys, blocks)))
-        numbers, starts = np.unique(cells >> np.uint64(16), return_index=True)
-        parts = np.split((cells & np.uint64(_BLOCK - 1)).astype(np.uint16), starts[1:]) if len(cells) else []
-        return {"block": numbers.astype(np.int64), "cells": [part.tobytes() for part in parts]}
-
-    def merge(group: pa.Table) -> pa.Table:
-        counts = np.zeros(_BLOCK, np.uint8)
-        for cells in group["cells"]:
-            found = np.bincount(np.frombuffer(cells.as_py(), np.uint16), minlength=_BLOCK)
-            counts = np.minimum(counts + np.minimum(found, 2), 2).astype(np.uint8)
-        bits = np.packbits(counts > 1, bitorder="little").tobytes()
-        return pa.table({"block": group["block"][:1].cast(pa.int64()), "bits": pa.array([bits], pa.binary())})
+        return np.concatenate(CountSketch.cells(keys, blocks))
 
-    merged = map_batches(rows, count, "block long, cells binary").groupBy("block").applyInArrow(
-        merge, "block long, bits binary")
     sketch = CountSketch(blocks)
-    for row in merged.toLocalIterator():
-        sketch.bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    for block, bits in _count_cells(rows, cells, lambda counts: np.packbits(counts > 1, bitorder="little")):
+        sketch.bits[block] = bits
     return sketch
+
+
+class FrequencyTable:
+    """About how many sets have a key: never too few, and too many where keys share a cell."""
+
+    def __init__(self, blocks: int):
+        self.counts = np.zeros((blocks, _BLOCK), np.uint16)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self.counts.reshape(-1)[keys % np.uint64(self.counts.size)]
+
+
+def count_frequencies(sets: DataFrame, total: int, max_bytes: int = MAX_SKETCH_BYTES // 2) -> FrequencyTable:
+    """Count the keys of all ``shingles``, packed sets with ``total`` keys together."""
+    table = FrequencyTable(int(min(max(2 * total // _BLOCK, 1), max(max_bytes // (2 * _BLOCK), 1))))
+    width = np.uint64(table.counts.size)
+    found = _count_cells(sets.select("shingles"),
+                         lambda batch: np.concatenate([*map(packed_set, batch["shingles"])]) % width,
+                         lambda counts: np.minimum(counts, 65535).astype(np.uint16))
+    for block, counts in found:
+        table.counts[block] = counts.view(np.uint16)
+    return table
+
+
+def packed_set(value: pa.BinaryScalar) -> np.ndarray:
+    """The hashes in a binary value."""
+    return np.frombuffer(value.as_buffer(), np.uint64)
