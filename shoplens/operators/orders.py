@@ -103,7 +103,7 @@ def _candidate_ids(candidates: DataFrame, items: DataFrame) -> DataFrame:
     return own.unionByName(held)
 
 
-def _resolve_conflicts(occurrences: DataFrame, max_rounds: int) -> DataFrame:
+def _resolve_conflicts(occurrences: DataFrame) -> DataFrame:
     """Accept or reject candidates that share an order or item id with another candidate.
 
     ``occurrences`` lists the shared ids of those candidates.  Returns the
@@ -111,9 +111,11 @@ def _resolve_conflicts(occurrences: DataFrame, max_rounds: int) -> DataFrame:
     """
     status = materialize(occurrences.select(*KEY).distinct().withColumn("status", F.lit("open")),
                          "order_status")
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == "open").isEmpty():
-            return status.where(F.col("status") == "accepted").select(*KEY)
+    before = None
+    while still_open := status.where(F.col("status") == "open").count():
+        if still_open == before:
+            raise RuntimeError(f"{still_open} conflicting orders can't be decided")
+        before = still_open
         live = occurrences.join(status.where(F.col("status") != "rejected"), KEY)
         per_id = live.groupBy("kind", "id").agg(
             F.min("batch_id").alias("first_live"),
@@ -129,12 +131,11 @@ def _resolve_conflicts(occurrences: DataFrame, max_rounds: int) -> DataFrame:
                           .when(F.col("ready"), "accepted")
                           .otherwise("open").alias("status")))
         status = materialize(status, "order_status")
-    raise RuntimeError(f"order conflicts not resolved within {max_rounds} rounds")
+    return status.where(F.col("status") == "accepted").select(*KEY)
 
 
 def apply_batches(pending_orders: DataFrame, pending_items: DataFrame, stored_orders: DataFrame,
-                  stored_items: DataFrame, customers: DataFrame, products: DataFrame,
-                  max_rounds: int = 1000) -> BatchResult:
+                  stored_items: DataFrame, customers: DataFrame, products: DataFrame) -> BatchResult:
     """Apply all pending batches in ``batch_id`` order; see the module notes."""
     static = materialize(_static_rules(pending_orders, pending_items, stored_orders, stored_items,
                                        customers, products), "order_rules")
@@ -146,7 +147,7 @@ def apply_batches(pending_orders: DataFrame, pending_items: DataFrame, stored_or
     # Candidates outside any conflict are accepted; conflicted ones as resolved.
     accepted_keys = candidates.join(conflicted.select(*KEY), KEY, "left_anti")
     if not conflicted.isEmpty():
-        accepted_keys = accepted_keys.unionByName(_resolve_conflicts(conflicted, max_rounds))
+        accepted_keys = accepted_keys.unionByName(_resolve_conflicts(conflicted))
     accepted_keys = materialize(accepted_keys, "accepted_orders")
 
     item_counts = pending_items.groupBy(*KEY).agg(F.count(F.lit(1)).alias("item_count"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions.dates import parse_month_first
 from shoplens.operators import layout, normalize
 from shoplens.operators.orders import adjust_stock, apply_batches
-from shoplens.session import materialize, new_run_dir
+from shoplens.session import materialize, new_run_dir, path_exists
 from shoplens.sources import landing
 from shoplens.sources.files import copy_dataset
 from shoplens.sources.tables import read_table, save_table, table_path
@@ -124,28 +124,27 @@ def _apply(spark: SparkSession, data_dir: str):
 
 
 def write_batch_result(result, location: str) -> None:
-    """Store what applying batches changed: appended orders and items, new stock, rejects.
+    """Store the shop tables after a batch apply, with the accepted and rejected orders.
 
-    The stored orders and items are not copied: the next orders table is the
-    stored one plus ``accepted_orders`` (the appended headers, with their
-    batch and item count), and likewise for items (see :func:`next_tables`).
-    Products, a catalog of bounded size, are written whole with the lowered
-    stock.  The rejects report goes to ``rejected_orders``.
+    The new folder ``location`` gets the next ``shop_orders``, ``shop_order_items``
+    and ``shop_products``, and last a commit record.  Readers take the tables only
+    with that record (see :func:`next_tables`), so an apply that stops half-way
+    changes none of them.
     """
     result.accepted.write.parquet(f"{location}/accepted_orders")
-    result.accepted_items.write.parquet(f"{location}/accepted_items")
+    result.orders.write.parquet(f"{location}/shop_orders")
+    result.items.write.parquet(f"{location}/shop_order_items")
     result.products.write.parquet(f"{location}/shop_products")
     result.rejects.write.parquet(f"{location}/rejected_orders")
+    result.accepted.sparkSession.range(1).write.parquet(f"{location}/commit")
 
 
-def next_tables(spark: SparkSession, data_dir: str, location: str) -> dict[str, DataFrame]:
-    """The shop tables after a stored batch apply: stored rows plus the appended ones."""
-    orders, items = _t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_order_items")
-    added_orders = spark.read.parquet(f"{location}/accepted_orders").select(*orders.columns)
-    added_items = spark.read.parquet(f"{location}/accepted_items").select(*items.columns)
-    return {"shop_orders": orders.unionByName(added_orders),
-            "shop_order_items": items.unionByName(added_items),
-            "shop_products": spark.read.parquet(f"{location}/shop_products")}
+def next_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The shop tables that a finished batch apply stored at ``location``."""
+    if not path_exists(spark, f"{location}/commit"):
+        raise ValueError(f"no finished batch apply at {location}")
+    return {name: spark.read.parquet(f"{location}/{name}")
+            for name in ("shop_orders", "shop_order_items", "shop_products")}
 
 
 def applied_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 Pending order headers and items land as files in two folders, and a batch
 may arrive over several days.  The source system closes a batch by dropping
-a manifest row ``(batch_id, order_rows, item_rows)`` once all its rows were
-sent.  Three streams run:
+a manifest row ``(batch_id, previous_batch_id, order_rows, item_rows)`` once all
+its rows were sent; the first batch names itself as its predecessor.  Three streams run:
 
 * the header and item streams append every landed row to an arrival store,
   written per micro-batch (idempotent on replay);
 * the manifest stream stores the manifests;
-* whenever a closed batch has all its rows and every earlier closed batch is
-  applied, it is applied with
+* whenever a closed batch has all its rows and the batch before it is applied,
+  it is applied with
   :func:`shoplens.operators.orders.apply_batches` against the state left by
   earlier batches, and writes the accepted orders and items, the rejects and
   the new product stock under ``.../batch_id=<b>``; a commit marker for the
@@ -38,6 +38,7 @@ from shoplens.session import path_exists
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
+    T.StructField("previous_batch_id", T.LongType()),
     T.StructField("order_rows", T.LongType()),
     T.StructField("item_rows", T.LongType()),
 ])
@@ -67,15 +68,21 @@ def _applied(spark: SparkSession, state: str, part: str, base: DataFrame) -> Dat
     return base.unionByName(done.select(*base.columns))
 
 
+def _last_commit(spark: SparkSession, state: str) -> int:
+    """The number of the latest commit record; 0 before the first."""
+    path = f"{state}/commits"
+    if not path_exists(spark, path):
+        return 0
+    return spark.read.parquet(path).agg(F.max("commit")).first()[0] or 0
+
+
 def current_products(spark: SparkSession, state: str, products: DataFrame) -> DataFrame:
-    """Products with stock as left by the latest committed batch."""
+    """Products with stock as left by the latest commit."""
     path = f"{state}/products"
     if not path_exists(spark, path):
         return products
-    versions = spark.read.parquet(path).join(committed_batches(spark, state), "batch_id", "left_semi")
-    latest = versions.groupBy().agg(F.max("batch_id").alias("batch_id"))
-    chosen = versions.join(latest, "batch_id", "left_semi").drop("batch_id")
-    return products if chosen.isEmpty() else chosen.select(*products.columns)
+    commit = _last_commit(spark, state)
+    return spark.read.parquet(f"{path}/commit={commit}").select(*products.columns) if commit else products
 
 
 _APPLY_LOCK = threading.Lock()
@@ -91,31 +98,35 @@ def _manifests(spark: SparkSession, state: str) -> DataFrame:
 
 def apply_ready(spark: SparkSession, state: str, base: dict[str, DataFrame],
                 order_schema: T.StructType, item_schema: T.StructType) -> list[int]:
-    """Apply every closed batch whose rows have all arrived, in ascending ``batch_id``.
+    """Apply every closed batch whose rows have all arrived, each after its predecessor.
 
-    Stops at the first closed batch that is still missing rows, so batches
-    never apply out of order.  All ready batches are applied together by one
+    A batch waits while the one before it is open, incomplete or unknown, so
+    batches never apply out of order.  All ready batches are applied together by one
     set-based call, which gives the same result as applying them one by one.
     Returns the batch ids applied by this call.
     """
     with _APPLY_LOCK:
         # Only closed batches not yet applied reach the driver: a backlog, not the history.
         waiting = _manifests(spark, state).join(committed_batches(spark, state), "batch_id", "left_anti")
-        closed = sorted((r.batch_id, r.order_rows, r.item_rows) for r in waiting.collect())
-        if not closed:
+        closed = {r.batch_id: r for r in waiting.collect()}
+        following = {r.previous_batch_id: b for b, r in closed.items() if r.previous_batch_id != b}
+        done = committed_batches(spark, state).where(F.col("batch_id").isin(list(following))).collect()
+        starts = [b for b, r in closed.items() if r.previous_batch_id == b] + [following[r.batch_id] for r in done]
+        if not starts:
             return []
         heads = _arrivals(spark, state, "orders", order_schema)
         lines = _arrivals(spark, state, "items", item_schema)
-        open_ids = [b for b, _, _ in closed]
+        open_ids = list(closed)
         arrived = {}
         for kind, df in (("orders", heads), ("items", lines)):
             counts = df.where(F.col("batch_id").isin(open_ids)).groupBy("batch_id").count().collect()
             arrived[kind] = {r.batch_id: r["count"] for r in counts}
         ready = []
-        for batch_id, order_rows, item_rows in closed:
-            if arrived["orders"].get(batch_id, 0) < order_rows or arrived["items"].get(batch_id, 0) < item_rows:
-                break
-            ready.append(batch_id)
+        for batch_id in starts:
+            while (batch := closed.get(batch_id)) and arrived["orders"].get(batch_id, 0) >= batch.order_rows \
+                    and arrived["items"].get(batch_id, 0) >= batch.item_rows:
+                ready.append(batch_id)
+                batch_id = following.get(batch_id)
         if ready:
             _apply_group(spark, state, base, ready, heads.where(F.col("batch_id").isin(ready)),
                          lines.where(F.col("batch_id").isin(ready)))
@@ -136,10 +147,10 @@ def _apply_group(spark: SparkSession, state: str, base: dict[str, DataFrame], ba
     write(r.accepted.select("batch_id", *base["orders"].columns), "orders")
     write(r.accepted_items.select("batch_id", *base["items"].columns), "items")
     write(r.rejects, "rejects")
-    last = max(batch_ids)
-    r.products.write.mode("overwrite").parquet(f"{state}/products/batch_id={last}")
+    number = _last_commit(spark, state) + 1
+    r.products.write.mode("overwrite").parquet(f"{state}/products/commit={number}")
     commit = spark.createDataFrame([(b,) for b in batch_ids], "applied_batch long").coalesce(1)
-    commit.write.mode("overwrite").parquet(f"{state}/commits/group={last}")
+    commit.write.mode("overwrite").parquet(f"{state}/commits/commit={number}")
 
 
 def start(spark: SparkSession, sources: dict[str, str], state: str, base: dict[str, DataFrame],

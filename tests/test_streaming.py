@@ -70,15 +70,17 @@ def test_order_batches_wait_for_late_rows_and_apply_once(spark, tmp_path):
               (201, 2, 1, day, "Pending", D("1.00"), stamp)]
     items = [(1000, 1, 100, 10, 3, D("1.00"), 0), (2000, 2, 200, 10, 1, D("1.00"), 0),
              (2001, 2, 201, 11, 4, D("2.00"), 0)]
-    # Batch 1 is complete; batch 2 is closed, but its order 201 and its item arrive later.
-    _drop(spark, orders[:2], order_schema, src["orders"])
-    _drop(spark, items[:2], item_schema, src["items"])
-    _drop(spark, [(1, 1, 1), (2, 2, 2)], "batch_id long, order_rows long, item_rows long", src["manifests"])
+    # Batch 2 is complete first and has to wait for batch 1.
+    closes = "batch_id long, previous_batch_id long, order_rows long, item_rows long"
+    _drop(spark, orders[1:], order_schema, src["orders"])
+    _drop(spark, items[1:], item_schema, src["items"])
+    _drop(spark, [(2, 1, 2, 2)], closes, src["manifests"])
     for q in order_batches.start(spark, src, state, base):
         q.awaitTermination()
-    assert {r.batch_id for r in order_batches.committed_batches(spark, state).collect()} == {1}
-    _drop(spark, orders[2:], order_schema, src["orders"])
-    _drop(spark, items[2:], item_schema, src["items"])
+    assert order_batches.committed_batches(spark, state).isEmpty()
+    _drop(spark, orders[:1], order_schema, src["orders"])
+    _drop(spark, items[:1], item_schema, src["items"])
+    _drop(spark, [(1, 1, 1, 1)], closes, src["manifests"])
     for _ in range(2):
         for q in order_batches.start(spark, src, state, base):
             q.awaitTermination()
