@@ -2,9 +2,10 @@
 
 No join carries a broadcast hint: customers and products grow with the data,
 so the planner picks a broadcast only when statistics (or adaptive execution
-at runtime) show a side is small, and a sort-merge join otherwise.  Skewed
-keys (one customer places a large share of orders) are split by adaptive
-skew-join handling.
+at runtime) show a side is small, and a sort-merge join otherwise.  One customer
+may place a large share of all orders.  Adaptive execution splits the orders of
+such a key in inner and right joins only, so left and full joins are made from
+these and the customers without orders.
 """
 
 from __future__ import annotations
@@ -24,9 +25,15 @@ def customer_orders(customers: DataFrame, orders: DataFrame, how: str,
     Repeated rows on either side multiply as pairs.
     """
     c, o = customers.alias("c"), orders.alias("o")
-    joined = c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), how)
-    return joined.select(*[F.col(f"c.{x}").alias(x) for x in customer_cols],
-                         *[F.col(f"o.{x}").alias(x) for x in order_cols])
+    splittable = {"left": "inner", "full": "right"}.get(how, how)
+    joined = c.join(o, F.col("c.customer_id") == F.col("o.customer_id"), splittable)
+    found = joined.select(*[F.col(f"c.{x}").alias(x) for x in customer_cols],
+                          *[F.col(f"o.{x}").alias(x) for x in order_cols])
+    if splittable == how:
+        return found
+    idle = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
+    types = {x: orders.schema[x].dataType for x in order_cols}
+    return found.unionAll(idle.select(*customer_cols, *[F.lit(None).cast(types[x]).alias(x) for x in order_cols]))
 
 
 def order_details(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -90,12 +90,13 @@ def product_conflicts(lines: DataFrame) -> DataFrame:
 def absent_rows(stored: DataFrame, new: DataFrame, key: str, order_col: str) -> DataFrame:
     """The first new row (lowest ``order_col``) of each key absent from ``stored``.
 
-    Appending these rows to ``stored`` is an insert-if-absent: stored rows win,
+    A NULL key is a key like any other.  Appending these rows to ``stored`` is an insert-if-absent: stored rows win,
     and a second run over the same new rows finds nothing to add.
     """
     columns = stored.columns
     first = first_per_key(new, key, order_col, [c for c in columns if c in new.columns])
-    return first.join(stored.select(key), on=key, how="left_anti").select(*columns)
+    known = stored.select(F.col(key).alias("_known")).distinct()
+    return first.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti").select(*columns)
 
 
 def insert_if_absent(stored: DataFrame, new: DataFrame, key: str, order_col: str) -> DataFrame:

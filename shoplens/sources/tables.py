@@ -67,22 +67,30 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
+#: Marks the tables that save_table registers.
+_OWN_TABLE = "shoplens.saved"
+
+
 def save_table(df: DataFrame, database: str, name: str, location: str) -> str:
     """Write ``df`` as Parquet to ``location/name`` and register it as ``database.name``.
 
     Creates the database when absent, with its own folder under ``location``
-    (never the process's working folder).  The data folder must be new; an
-    existing catalog entry of the same name is replaced, but its data, written
-    elsewhere, is left alone (the tables are external).  Returns the qualified
-    table name.
+    (never the process's working folder).  The data folder must be new.  A table
+    of that name that this function registered before is registered anew, and its
+    files stay where they are; any other table of that name is an error, raised
+    before anything is written.  Returns the qualified table name.
     """
     spark = df.sparkSession
     path = f"{location.rstrip('/')}/{name}"
+    qualified = f"`{database}`.`{name}`"
+    exists = spark.catalog.tableExists(f"{database}.{name}")
+    if exists and not spark.sql(f"SHOW TBLPROPERTIES {qualified}").where(f"key = '{_OWN_TABLE}'").count():
+        raise ValueError(f"{database}.{name} exists and was not written by this library")
     df.write.mode("errorifexists").parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/_{database}.db'")
-    qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    if exists:
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}' TBLPROPERTIES ('{_OWN_TABLE}' = 'true')")
     return qualified
 
 
