@@ -17,7 +17,7 @@ from shoplens.functions.dates import parse_month_first
 from shoplens.operators import aggregates as agg
 from shoplens.operators import filters, joins, normalize, ranking, subqueries
 from shoplens.plans.sql_parts import LOADED_ORDERS_CTE, MONTH_FIRST_DATE, SLASH_DATE
-from shoplens.sources.tables import preview, read_table
+from shoplens.sources.tables import describe_table, preview, read_table
 
 # Percentiles reported by the sales distribution job.
 SALES_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -238,6 +238,9 @@ _TEXT_COLUMNS = ("order_id", "customer_name", "segment", "country", "city", "sta
                  "postal_code", "region", "product_id", "product_name", "category", "sub_category")
 
 
+_WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Trim text (empty becomes NULL), type the order date, label bad rows.
 
@@ -245,7 +248,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     or ``-``, a real day); ``missing_measure`` when sales or profit is NULL.
     """
     def clean(c: str):
-        return F.nullif(F.trim(F.col(c)), F.lit("")).alias(c)
+        return F.nullif(F.trim(F.col(c), F.lit(_WHITE_SPACE)), F.lit("")).alias(c)
 
     date = parse_month_first("order_date", ("/", "-"))
     return lines.select(
@@ -291,6 +294,55 @@ def product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.extract_products(_lines(spark, data_dir))
 
 
+CONFLICTING_DESCRIPTIONS_SQL = """WITH described AS (
+  SELECT product_id, product_name, category, sub_category, count(*) AS line_count, min(row_id) AS first_row
+  FROM retail_lines GROUP BY ALL)
+SELECT product_id, product_name, category, sub_category, line_count,
+       first_row = min(first_row) OVER (PARTITION BY product_id) AS kept
+FROM described QUALIFY count(*) OVER (PARTITION BY product_id) > 1"""
+
+
+def conflicting_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description of the products that have more than one, and which one the product table keeps."""
+    described = _lines(spark, data_dir).groupBy("product_id", "product_name", "category", "sub_category").agg(
+        F.count("*").alias("line_count"), F.min("row_id").alias("first_row"))
+    products = described.groupBy("product_id").agg(
+        F.count("*").alias("descriptions"), F.min("first_row").alias("kept_row")).where("descriptions > 1")
+    return described.join(products, "product_id").select(
+        "product_id", "product_name", "category", "sub_category", "line_count",
+        (F.col("first_row") == F.col("kept_row")).alias("kept"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH held AS (SELECT DISTINCT order_id, product_id FROM retail_lines),
+orders AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS order_count,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held)
+         / (any_value(a.orders) * any_value(b.orders)) AS lift
+FROM held x JOIN held y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN orders a ON a.product_id = x.product_id JOIN orders b ON b.product_id = y.product_id GROUP BY 1, 2"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance they meet there.
+
+    An order holds a few lines, so its pairs are few.
+    """
+    held = _lines(spark, data_dir).select("order_id", "product_id").distinct()
+    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    n_orders = held.select("order_id").distinct().count()
+    pairs = (held.withColumnRenamed("product_id", "product_a").join(
+        held.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count("*").alias("order_count")))
+    return (pairs.join(orders.toDF("product_a", "a"), "product_a").join(orders.toDF("product_b", "b"), "product_b")
+            .select("product_a", "product_b", "order_count",
+                    (F.col("order_count").cast("double") * n_orders / (F.col("a") * F.col("b"))).alias("lift")))
+
+
+def staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's position, name, type and nullability in the stored staging table."""
+    return describe_table(_lines(spark, data_dir))
+
+
 # ------------------------------------------------- loaded orders and subqueries
 
 SALES_MODEL_ORDERS_SQL = f"""WITH {LOADED_ORDERS_CTE}

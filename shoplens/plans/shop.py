@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import month_start, today
 from shoplens.functions.tiers import price_tier
 from shoplens.operators import aggregates as agg
 from shoplens.operators import constraints, filters, joins
-from shoplens.sources.tables import read_table, table_counts
+from shoplens.session import new_run_dir
+from shoplens.sources.tables import insert_rows, read_table, table_counts
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -160,6 +162,74 @@ def customers_joined_in_year(spark: SparkSession, data_dir: str, year: int = 202
     return filters.in_year(_t(spark, data_dir, "shop_customers"), "join_date", year)
 
 
+def customers_by_join_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Customers who joined in one calendar year, filtered on the year of the date.
+
+    The filter isn't pushed down to the scan, unlike that of :func:`customers_joined_in_year`.
+    """
+    return _t(spark, data_dir, "shop_customers").where(F.year("join_date") == year)
+
+
+ORDERS_WITH_PENDING_SQL = """SELECT order_id, customer_id, order_date, status, total_amount FROM shop_orders
+UNION ALL SELECT order_id, customer_id, DATE '2025-04-01', 'Pending', total_amount FROM pending_orders"""
+
+
+def orders_with_pending(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Append the pending orders to a stored copy of the order table, dated ``day``."""
+    path = f"{new_run_dir(spark, 'order_insert')}/orders"
+    stored = _t(spark, data_dir, "shop_orders")
+    stored.write.parquet(path)
+    new = _t(spark, data_dir, "pending_orders").select(
+        "order_id", "customer_id", "total_amount", today(day).alias("order_date"), F.lit("Pending").alias("status"))
+    insert_rows(stored.limit(0), new).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+CUSTOMER_RETENTION_SQL = """WITH orders AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM shop_orders WHERE customer_id IS NOT NULL
+), cohorts AS (SELECT customer_id, min(month) AS cohort FROM orders GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS active_customers, any_value(size) AS cohort_size, count(*) / any_value(size) AS retention
+FROM orders JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    months = (_t(spark, data_dir, "shop_orders").where("customer_id is not null")
+              .select("customer_id", month_start("order_date").alias("month")).distinct())
+    cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = (months.join(cohorts, "customer_id")
+              .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+              .groupBy("cohort_month", "months_since").agg(F.count("*").alias("active_customers")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+DELIVERED_SALES_BY_MONTH_SQL = """WITH orders AS (SELECT DISTINCT * FROM shop_orders WHERE status = 'Delivered'),
+items AS (SELECT DISTINCT * FROM shop_order_items)
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month_start, p.category,
+       count(DISTINCT o.order_id) AS order_count, CAST(coalesce(sum(i.quantity), 0) AS BIGINT) AS units,
+       CAST(round(coalesce(sum(CAST(i.quantity * i.unit_price * (100 - i.discount_pct) AS DECIMAL(38, 2))), 0) / 100, 2)
+            AS DECIMAL(20, 2)) AS revenue
+FROM items i JOIN orders o USING (order_id) LEFT JOIN shop_products p USING (product_id) GROUP BY 1, 2"""
+
+
+def delivered_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue after discount of delivered orders per month and product category."""
+    orders = (_t(spark, data_dir, "shop_orders").where("status = 'Delivered'").distinct()
+              .select("order_id", month_start("order_date").alias("month_start")))
+    items = _t(spark, data_dir, "shop_order_items").distinct()
+    products = _t(spark, data_dir, "shop_products").select("product_id", "category")
+    cents = F.col("quantity") * F.col("unit_price") * (100 - F.col("discount_pct"))
+    return (items.join(orders, "order_id").join(products, "product_id", "left").groupBy("month_start", "category")
+            .agg(F.countDistinct("order_id").alias("order_count"),
+                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+                 F.round(F.coalesce(F.sum(cents), F.lit(0)) / 100, 2).cast("decimal(20,2)").alias("revenue")))
+
+
 PRODUCT_PRICE_TIERS_SQL = """SELECT product_id, product_name, unit_price,
        CASE WHEN unit_price < 1000 THEN 'Budget' WHEN unit_price <= 3000 THEN 'Mid-Range'
             WHEN unit_price > 3000 THEN 'Premium' END AS price_tier

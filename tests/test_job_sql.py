@@ -52,6 +52,12 @@ CASES = {
     "customer_totals": (sales.customer_totals, sales.CUSTOMER_TOTALS_SQL),
     "above_average_customers": (sales.above_average_customers, sales.ABOVE_AVERAGE_CUSTOMERS_SQL),
     "customer_order_union": (shop.customer_order_union, shop.CUSTOMER_ORDER_UNION_SQL),
+    "customers_by_join_year": (shop.customers_by_join_year, shop.CUSTOMERS_JOINED_2024_SQL),
+    "orders_with_pending": (shop.orders_with_pending, shop.ORDERS_WITH_PENDING_SQL),
+    "customer_retention": (shop.customer_retention, shop.CUSTOMER_RETENTION_SQL),
+    "delivered_sales_by_month": (shop.delivered_sales_by_month, shop.DELIVERED_SALES_BY_MONTH_SQL),
+    "conflicting_descriptions": (sales.conflicting_descriptions, sales.CONFLICTING_DESCRIPTIONS_SQL),
+    "products_bought_together": (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "product_price_tiers": (shop.product_price_tiers, shop.PRODUCT_PRICE_TIERS_SQL),
     "product_records": (sales.product_records, sales.PRODUCT_RECORDS_SQL),
     "order_key_violations": (shop.order_key_violations, shop.DUPLICATE_OR_NULL_ORDER_IDS_SQL),
