@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplens.llm.tables import read_table
+from shoplens.llm.tables import read_table, small_side
 from shoplens.llm.word_hashes import WHITE_SPACE, covered_words, window_hashes, word_hashes
 from shoplens.session import materialize
 
@@ -81,7 +81,8 @@ def keep_good_documents(docs: DataFrame, *, text_col: str = "text", host_col: st
         docs.select(F.struct("*").alias("document"), F.col(host_col).alias("host"),
                     text_measures(text_col).alias("measures"))
         .select("document", "host", fails_rules("measures").alias("base_failed")), "quality")
-    return (judged.where("not base_failed").join(failing_hosts(judged).select("host"), "host", "left_anti")
+    hosts = materialize(failing_hosts(judged).select("host"), "failing-hosts")
+    return (judged.where("not base_failed").join(small_side(hosts, hosts.count()), "host", "left_anti")
             .select("document.*"))
 
 
@@ -91,7 +92,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = materialize(docs.select("doc_id", F.col("source").alias("host"), text_measures("text").alias("measures"))
                          .select("doc_id", "host", "measures.*", fails_rules("measures").alias("base_failed")),
                          "quality")
-    hosts = failing_hosts(judged).select("host", F.lit(True).alias("host_failed"))
-    return judged.join(hosts, "host", "left").select(
+    hosts = materialize(failing_hosts(judged).select("host", F.lit(True).alias("host_failed")), "failing-hosts")
+    return judged.join(small_side(hosts, hosts.count()), "host", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("host_failed").isNull()).alias("kept"))
