@@ -16,6 +16,8 @@ from shoplens.llm.word_hashes import mix
 #: fills the sketch more and more keys look repeated, but none that is repeated is ever missed.
 CELLS_PER_CHAR = 0.16
 MAX_SKETCH_BYTES = 128 << 20
+#: Documents counted at a time, which bounds the memory of a task.
+BATCH_ROWS = 4000
 _BLOCK = 1 << 16
 
 
@@ -50,13 +52,12 @@ def _count_cells(df: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray]
         return {"block": numbers.astype(np.int64), "cells": [part.tobytes() for part in parts]}
 
     def merge(group: pa.Table) -> pa.Table:
-        counts = np.zeros(_BLOCK, np.int64)
-        for cells in group["cells"]:
-            counts += np.bincount(np.frombuffer(cells.as_py(), np.uint16), minlength=_BLOCK)
+        cells = np.frombuffer(b"".join(group["cells"].to_pylist()), np.uint16)
+        counts = np.bincount(cells, minlength=_BLOCK)
         return pa.table({"block": group["block"][:1].cast(pa.int64()),
                          "packed": pa.array([pack(counts).tobytes()], pa.binary())})
 
-    merged = map_batches(df, count, "block long, cells binary").groupBy("block").applyInArrow(
+    merged = map_batches(df, count, "block long, cells binary", BATCH_ROWS).groupBy("block").applyInArrow(
         merge, "block long, packed binary")
     for row in merged.toLocalIterator():
         yield row.block, np.frombuffer(row.packed, np.uint8)

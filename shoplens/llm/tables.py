@@ -24,14 +24,15 @@ def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``convert``, which returns the new columns by name, to every Arrow batch."""
+def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str,
+                rows: int = 1 << 30) -> DataFrame:
+    """Apply ``convert``, which returns the new columns by name, to every Arrow batch, ``rows`` at a time."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = convert(batch)
+            for first in range(0, batch.num_rows, rows):
+                made = convert(batch.slice(first, rows))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(made[field.name], field.type) for field in arrow], schema=arrow)
 
