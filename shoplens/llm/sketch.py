@@ -18,6 +18,8 @@ CELLS_PER_CHAR = 0.16
 MAX_SKETCH_BYTES = 128 << 20
 #: Documents counted at a time, which bounds the memory of a task.
 BATCH_ROWS = 4000
+#: About as many counted cells are added up in one task; a block with more is added up in parts first.
+GROUP_CELLS = 64 << 20
 _BLOCK = 1 << 16
 
 
@@ -43,26 +45,47 @@ class CountSketch:
 
 
 def _count_cells(df: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray],
-                 pack: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Count cells in every batch, add the counts up by block in the tasks, and pass them on packed."""
+                 pack: Callable[[np.ndarray], np.ndarray], parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Count cells in every batch, add the counts up by block in the tasks, and pass them on packed.
+
+    Counts stop at 65,535.  With several ``parts``, each block is added up in as many tasks first.
+    """
     def count(batch: pa.RecordBatch) -> dict:
         cells = np.sort(cells_of(batch))
         numbers, starts = np.unique(cells >> np.uint64(16), return_index=True)
-        parts = np.split((cells & np.uint64(_BLOCK - 1)).astype(np.uint16), starts[1:]) if len(cells) else []
-        return {"block": numbers.astype(np.int64), "cells": [part.tobytes() for part in parts]}
+        found = np.split((cells & np.uint64(_BLOCK - 1)).astype(np.uint16), starts[1:]) if len(cells) else []
+        return {"block": numbers.astype(np.int64), "cells": [part.tobytes() for part in found]}
 
-    def merge(group: pa.Table) -> pa.Table:
-        cells = np.frombuffer(b"".join(group["cells"].to_pylist()), np.uint16)
-        counts = np.bincount(cells, minlength=_BLOCK)
-        return pa.table({"block": group["block"][:1].cast(pa.int64()),
-                         "packed": pa.array([pack(counts).tobytes()], pa.binary())})
+    def result(group: pa.Table, values: np.ndarray) -> pa.Table:
+        return pa.table({"block": group["block"][:1].cast(pa.int64()), "packed": pa.array([values.tobytes()], pa.binary())})
 
-    merged = map_batches(df, count, "block long, cells binary", BATCH_ROWS).groupBy("block").applyInArrow(
-        merge, "block long, packed binary")
+    def add_cells(group: pa.Table) -> np.ndarray:
+        cells = np.frombuffer(b"".join(group["cells"].to_pylist()), np.uint16)
+        return np.minimum(np.bincount(cells, minlength=_BLOCK), 65535).astype(np.uint16)
+
+    def add_parts(group: pa.Table) -> np.ndarray:
+        total = np.zeros(_BLOCK, np.int64)
+        for value in group["packed"]:
+            total += np.frombuffer(value.as_buffer(), np.uint16)
+        return np.minimum(total, 65535).astype(np.uint16)
+
+    schema = "block long, packed binary"
+    cells = map_batches(df, count, "block long, cells binary", BATCH_ROWS)
+    if parts == 1:
+        merged = cells.groupBy("block").applyInArrow(lambda group: result(group, pack(add_cells(group))), schema)
+    else:
+        part = F.pmod(F.xxhash64("block", F.length("cells")), F.lit(parts))
+        merged = (cells.withColumn("part", part).groupBy("block", "part")
+                  .applyInArrow(lambda group: result(group, add_cells(group)), schema)
+                  .groupBy("block").applyInArrow(lambda group: result(group, pack(add_parts(group))), schema))
     for row in merged.toLocalIterator():
         yield row.block, np.frombuffer(row.packed, np.uint8)
 
 
+def _parts(cells: int, blocks: int) -> int:
+    return -(-cells // (blocks * GROUP_CELLS)) or 1
+
+
 def build_sketch(rows: DataFrame, keys_of: Callable[[bytes], np.ndarray],
                  max_bytes: int = MAX_SKETCH_BYTES) -> CountSketch:
     """Count the keys of every ``text`` in the tasks, merge the counts by block and gather the bits."""
@@ -75,7 +98,8 @@ def build_sketch(rows: DataFrame, keys_of: Callable[[bytes], np.ndarray],
         return np.concatenate(CountSketch.cells(keys, blocks))
 
     sketch = CountSketch(blocks)
-    for block, bits in _count_cells(rows, cells, lambda counts: np.packbits(counts > 1, bitorder="little")):
+    for block, bits in _count_cells(rows, cells, lambda counts: np.packbits(counts > 1, bitorder="little"),
+                                    _parts(chars, 2 * blocks)):
         sketch.bits[block] = bits
     return sketch
 
@@ -96,7 +120,7 @@ def count_frequencies(sets: DataFrame, total: int, max_bytes: int = MAX_SKETCH_B
     width = np.uint64(table.counts.size)
     found = _count_cells(sets.select("shingles"),
                          lambda batch: np.concatenate([*map(packed_set, batch["shingles"])]) % width,
-                         lambda counts: np.minimum(counts, 65535).astype(np.uint16))
+                         lambda counts: counts, _parts(total, len(table.counts)))
     for block, counts in found:
         table.counts[block] = counts.view(np.uint16)
     return table
