@@ -12,41 +12,38 @@ comparing their lines as multisets per file.
 from __future__ import annotations
 
 import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import materialize
+from shoplens.sources.headers import header_names, rows_by_header, typed_text
 
 _CHUNK = 8 << 20
 
 
-def snake_case(name: str) -> str:
-    """``'Sub-Category'`` -> ``'sub_category'``; ``'Row ID'`` -> ``'row_id'``."""
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
-
-
 def import_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Load CSV files with a header row; columns get snake_case names.
-
-    Files in nested folders are read too.  Every field is read as text
-    (inference would turn ``01234`` into 1234),
-    quoted fields may hold commas and doubled quotes, and surrounding spaces
-    are kept.  With ``schema`` the columns are then cast by name with
-    ``try_cast``, so a bad value becomes NULL instead of failing the load.
-    Raises when two headers map to the same name.
+    """Load CSV files with a header row, each by its own header; columns get snake_case names.
+
+    A field goes to the column that its file's header names, wherever it
+    stands.  Every field is text (inference would turn ``01234`` into 1234),
+    quoted fields may hold commas and doubled quotes, surrounding spaces are
+    kept and empty text is NULL.  With ``schema`` other columns are left out
+    and values are typed, so a bad one becomes NULL instead of failing the load.
+    Without it, raises when two headers of a file map to the same name.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("recursiveFileLookup", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("inferSchema", False).csv(path))
-    names = [snake_case(c) for c in raw.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"headers collide after renaming: {raw.columns}")
-    df = raw.toDF(*names)
+    lines = file_lines(spark, path).select("file_name", (F.col("start") == 0).alias("is_header"),
+                                           F.col("line").cast("string").alias("line"))
     if schema is None:
-        return df
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in names
-                       else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        lines = materialize(lines, "csv_lines")
+        headers = [row.names for row in header_names(lines).groupBy("names").agg(
+            F.min("file_name").alias("first")).orderBy("first").select("names").collect()]
+        if any(len(set(names)) < len(names) for names in headers):
+            raise ValueError(f"headers collide after renaming: {headers}")
+        schema = T.StructType([T.StructField(name, T.StringType())
+                               for name in dict.fromkeys(name for names in headers for name in names)])
+    return rows_by_header(lines, schema).select(*schema.fieldNames())
 
 
 def append_csv(target: DataFrame, spark: SparkSession, path: str,
@@ -54,143 +51,135 @@ def append_csv(target: DataFrame, spark: SparkSession, path: str,
     """``target`` plus the rows of the CSV at ``path``, mapped onto its columns.
 
     ``column_map`` maps CSV headers (after snake_case) to target columns;
-    unmapped target columns are NULL.  Values are cast with ``try_cast``.
+    unmapped target columns are NULL.  Values that do not fit a column are NULL.
     """
     rows = import_csv(spark, path)
     if column_map:
         rows = rows.withColumnsRenamed(column_map)
-    typed = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target.schema.fields
+    typed = rows.select(*[typed_text(F.col(f.name), f.dataType).alias(f.name) for f in target.schema.fields
                           if f.name in rows.columns])
     return target.unionByName(typed, allowMissingColumns=True)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path``, empty ones included, with its path relative to ``path``.
-
-    The listing is Spark's own file index (built on the driver, as for any
-    file scan); a binary-file scan alone would leave out empty files.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
-    listed = spark.createDataFrame([(f,) for f in files], "path string")
-    return listed.select("path", _relative(F.col("path"), _qualified(spark, path)).alias("file_name"))
-
-
-def file_metadata(spark: SparkSession, path: str) -> DataFrame:
-    """Name, size and modification time of every file under ``path`` (content not read)."""
-    root = _uri(_qualified(spark, path))
-    return _per_file(spark, path, _stat_task(root), _STAT_SCHEMA)
+def task_location(path: str) -> str:
+    """``path`` with the scheme that tasks know the same store by."""
+    path = re.sub(r"^s3[an]://", "s3://", path)
+    if path.startswith("wasb"):
+        path = re.sub(r"^wasb(s?)://([^/]+)\.blob\.", r"abfs\1://\2.dfs.", path)
+    return path
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/") + "/"
+def _open_folder(spark: SparkSession, path: str):
+    """``(connect, only)``: ``connect()`` opens the folder ``path`` in a task as file system and base path.
 
+    If ``path`` is a file, the folder is its parent and ``only`` the file's name.
+    Tasks need only pandas and pyarrow for this.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    full, only = system.makeQualified(hadoop_path), None
+    if system.exists(full) and system.getFileStatus(full).isFile():
+        full, only = full.getParent(), full.getName()
+    scheme, store, folder = re.fullmatch(r"([a-z0-9]+):(?://([^/]*))?(/.*)", task_location(full.toString())).groups()
 
-def _relative(path_col, root: str):
-    # Paths may come back as file:/x or file:///x; compare without the scheme's slashes.
-    norm = F.regexp_replace(path_col, r"^([a-z]+):/+", "$1:/")
-    root_norm = re.sub(r"^([a-z]+):/+", r"\1:/", root)
-    return F.substring(norm, len(root_norm) + 1, 1 << 30)
+    def connect():
+        from pyarrow import fs
 
+        opened, base = fs.FileSystem.from_uri(f"{scheme}://{store or ''}/")
+        return opened, base.rstrip("/") + folder.rstrip("/")
 
-_STAT_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("modified_at", T.TimestampType()),
-])
+    return connect, only
 
-_COPY_SCHEMA = T.StructType([
-    *_STAT_SCHEMA.fields,
-    T.StructField("copied_bytes", T.LongType()),
-    T.StructField("line_count", T.LongType()),
-    T.StructField("first_line", T.StringType()),
-])
 
+def file_metadata(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path`` as ``file_name`` (relative), ``size`` and ``modified_at``.
 
-def _per_file(spark: SparkSession, path: str, task, schema: T.StructType, tasks: int | None = None) -> DataFrame:
-    """Run ``task`` over the file list of ``path``, spread over ``tasks`` tasks."""
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return list_files(spark, path).repartition(n, "path").mapInPandas(task, schema)
+    Empty files and names that start with a dot or an underscore are included.
+    Folders are listed in the tasks, so the list never passes through the driver.
+    """
+    connect, only = _open_folder(spark, path)
 
+    def list_top(batches):
+        import pandas as pd
+        from pyarrow import fs
 
-def _stat_task(source_uri: str):
-    """Per-task file metadata; needs only pandas and pyarrow on the workers."""
-    columns = _STAT_SCHEMA.fieldNames()
+        for _ in batches:
+            system, base = connect()
+            names = [only] if only else [info.base_name for info in system.get_file_info(fs.FileSelector(base))]
+            yield pd.DataFrame({"name": names})
 
-    def run(batches):
+    def list_below(batches):
         import pandas as pd
-        from pyarrow import fs as pafs
+        from pyarrow import fs
 
-        src_fs, src_base = pafs.FileSystem.from_uri(source_uri)
+        system, base = connect()
         for batch in batches:
-            infos = [(rel, src_fs.get_file_info(f"{src_base.rstrip('/')}/{rel}")) for rel in batch["file_name"]]
-            yield pd.DataFrame([(rel, info.size, info.mtime) for rel, info in infos], columns=columns)
-    return run
+            for name in batch["name"]:
+                found = system.get_file_info(f"{base}/{name}")
+                infos = [found] if found.is_file else system.get_file_info(fs.FileSelector(found.path, recursive=True))
+                yield pd.DataFrame([(info.path[len(base) + 1:], info.size, info.mtime) for info in infos if info.is_file],
+                                   columns=["file_name", "size", "modified_at"])
 
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (spark.range(0, 1, 1, 1).mapInPandas(list_top, "name string").repartition(tasks, "name")
+            .mapInPandas(list_below, _STAT_SCHEMA))
 
-def _copy_task(source_uri: str, dest_uri: str | None):
-    """Per-task file pass: stream each file (copying it when ``dest_uri`` is set), count its lines.
 
-    The returned function needs only pandas and pyarrow on the workers.
-    """
-    chunk_size = _CHUNK
-    columns = _COPY_SCHEMA.fieldNames()
+_STAT_SCHEMA = "file_name string, size long, modified_at timestamp"
+
+
+def _read_files(spark: SparkSession, source: str, dest: str | None, header: str, tasks: int | None) -> DataFrame:
+    """Stream each file once, copying it if ``dest`` is set: its metadata, bytes, lines and whether its header fits."""
+    from_source = _open_folder(spark, source)[0]
+    to_dest = _open_folder(spark, dest)[0] if dest else None
+    chunk_size, expected = _CHUNK, header.encode()
 
     def run(batches):
         import contextlib
 
         import pandas as pd
-        from pyarrow import fs as pafs
 
-        src_fs, src_base = pafs.FileSystem.from_uri(source_uri)
-        if dest_uri is not None:
-            dst_fs, dst_base = pafs.FileSystem.from_uri(dest_uri)
+        src_fs, src_base = from_source()
+        dst_fs, dst_base = to_dest() if to_dest else (None, None)
         for batch in batches:
             out = []
-            for rel in batch["file_name"]:
-                if dest_uri is not None:
-                    target = f"{dst_base.rstrip('/')}/{rel}"
+            for name in batch["file_name"]:
+                sink = contextlib.nullcontext()
+                if dst_fs:
+                    target = f"{dst_base}/{name}"
                     dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                     sink = dst_fs.open_output_stream(target)
-                else:
-                    sink = contextlib.nullcontext()
-                source = f"{src_base.rstrip('/')}/{rel}"
-                info = src_fs.get_file_info(source)
                 size, newlines, first, last = 0, 0, b"", b""
-                with src_fs.open_input_stream(source) as src, sink as dst:
+                with src_fs.open_input_stream(f"{src_base}/{name}") as src, sink as dst:
                     while chunk := src.read(chunk_size):
-                        if dst is not None:
+                        if dst:
                             dst.write(chunk)
-                        if b"\n" not in first:
-                            # Contiguous bytes up to the first line end, at most 1 MiB.
-                            first += chunk[:(1 << 20) - len(first)]
+                        # A first line that goes on beyond the expected header and its line end differs from it.
+                        first += chunk[:len(expected) + 2 - len(first)]
                         size += len(chunk)
                         newlines += chunk.count(b"\n")
                         last = chunk[-1:]
-                lines = newlines + (1 if size and last != b"\n" else 0)
-                head = first.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace") if size else None
-                out.append((rel, info.size, info.mtime, size, lines, head))
-            yield pd.DataFrame(out, columns=columns)
-    return run
+                fits = size > 0 and first.split(b"\n", 1)[0].removesuffix(b"\r") == expected
+                out.append((name, size, newlines + (size > 0 and last != b"\n"), fits))
+            yield pd.DataFrame(out, columns=["name", "copied_bytes", "line_count", "header_ok"])
 
-
-def _uri(path: str) -> str:
-    return re.sub(r"^file:/+", "file:///", path) if path.startswith("file:") else path
+    files = materialize(file_metadata(spark, source), "files")
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    read = files.select("file_name").repartition(n, "file_name").mapInPandas(
+        run, "name string, copied_bytes long, line_count long, header_ok boolean")
+    return files.join(read, F.col("file_name") == F.col("name")).drop("name")
 
 
-def copy_files(spark: SparkSession, source: str, dest: str, tasks: int | None = None) -> DataFrame:
+def copy_files(spark: SparkSession, source: str, dest: str, header: str = "", tasks: int | None = None) -> DataFrame:
     """Copy every file under ``source`` to the same relative path under ``dest``.
 
     Returns one row per file: ``file_name`` (relative path), ``size``,
-    ``modified_at``, ``copied_bytes``, ``line_count`` and ``first_line``.
-    The file list is spread over ``tasks`` tasks (default: the shuffle
+    ``modified_at``, ``copied_bytes``, ``line_count`` and ``header_ok``.
+    The files are spread over ``tasks`` tasks (default: the shuffle
     partition count).  The copy runs when this function is called, once; the
     per-file results are kept for later actions.
     """
-    task = _copy_task(_uri(_qualified(spark, source)), _uri(_qualified(spark, dest)))
-    return materialize(_per_file(spark, source, task, _COPY_SCHEMA, tasks), "copied_files")
+    return materialize(_read_files(spark, source, dest, header, tasks), "copied_files")
 
 
 def validate_files(spark: SparkSession, path: str, header: str, tasks: int | None = None) -> DataFrame:
@@ -200,37 +189,69 @@ def validate_files(spark: SparkSession, path: str, header: str, tasks: int | Non
     ``line_count``, ``data_rows`` (lines after the header) and ``header_ok``
     (first line, without a trailing carriage return, equals ``header``).
     """
-    task = _copy_task(_uri(_qualified(spark, path)), None)
-    checked = _per_file(spark, path, task, _COPY_SCHEMA, tasks)
-    return checked.select(
+    return _read_files(spark, path, None, header, tasks).select(
         "file_name", "size", "modified_at", (F.col("size") > 0).alias("non_empty"), "line_count",
-        F.greatest(F.col("line_count") - 1, F.lit(0)).alias("data_rows"),
-        F.coalesce(F.col("first_line") == F.lit(header), F.lit(False)).alias("header_ok"))
+        F.greatest(F.col("line_count") - 1, F.lit(0)).alias("data_rows"), "header_ok")
+
 
+def file_lines(spark: SparkSession, path: str, range_bytes: int = 128 << 20) -> DataFrame:
+    """Every line under ``path`` as ``file_name``, ``start`` (its first byte's place) and ``line``.
 
-def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every text line under ``path`` with the file it came from (relative path)."""
-    root = _qualified(spark, path)
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    return lines.select(_relative(F.col("_metadata.file_path"), root).alias("file_name"),
-                        F.col("value").alias("line"))
+    Lines are bytes and end at line feeds only, so a carriage return stays.
+    Large files are read in ranges by several tasks.
+    """
+    connect, _ = _open_folder(spark, path)
+    chunk_size = _CHUNK
+
+    def read(batches):
+        import pandas as pd
+
+        system, base = connect()
+        for batch in batches:
+            for name, begin in zip(batch["file_name"], batch["begin"], strict=True):
+                # A range has the lines that start in it.  The byte before it tells whether one starts at its first byte.
+                at, rest, partial = max(begin - 1, 0), b"", begin > 0
+                with system.open_input_file(f"{base}/{name}") as file:
+                    file.seek(at)
+                    while at < begin + range_bytes:
+                        chunk = file.read(chunk_size)
+                        lines = (rest + chunk).split(b"\n")
+                        rest = lines.pop()
+                        if not chunk and rest:
+                            lines.append(rest)
+                        found = []
+                        for line in lines:
+                            if not partial and at < begin + range_bytes:
+                                found.append((name, at, line))
+                            partial = False
+                            at += len(line) + 1
+                        yield pd.DataFrame(found, columns=["file_name", "start", "line"])
+                        if not chunk:
+                            break
+
+    begins = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
+    ranges = file_metadata(spark, path).where("size > 0").select("file_name", begins.alias("begin"))
+    return (ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name", "begin")
+            .mapInPandas(read, "file_name string, start long, line binary"))
 
 
 def audit_copy(spark: SparkSession, source: str, dest: str) -> DataFrame:
     """Per file: lines read from the copy, and lines missing from or extra in it.
 
-    Lines are compared as multisets of text per file, both sides read by the
-    same reader; a correct copy has no missing and no extra lines.
+    Lines are compared byte for byte as multisets per file; a correct copy has
+    no missing and no extra lines.
     """
-    def counted(path: str, out: str) -> DataFrame:
-        return file_lines(spark, path).groupBy("file_name", "line").agg(F.count(F.lit(1)).alias(out))
+    both = (file_lines(spark, source).withColumn("copied", F.lit(0))
+            .unionByName(file_lines(spark, dest).withColumn("copied", F.lit(1))))
+    return _differences(both, ["file_name", "line"]).groupBy("file_name").agg(
+        F.sum("dst").alias("read_back_lines"), F.sum("missing").alias("missing_rows"), F.sum("extra").alias("extra_rows"))
+
 
-    both = counted(source, "_src").join(counted(dest, "_dst"), ["file_name", "line"], "full")
-    src, dst = F.coalesce(F.col("_src"), F.lit(0)), F.coalesce(F.col("_dst"), F.lit(0))
-    return both.groupBy("file_name").agg(
-        F.sum(dst).alias("read_back_lines"),
-        F.sum(F.greatest(src - dst, F.lit(0))).alias("missing_rows"),
-        F.sum(F.greatest(dst - src, F.lit(0))).alias("extra_rows"))
+def _differences(both: DataFrame, keys: list[str]) -> DataFrame:
+    """Per distinct ``keys``: copies in the copy (``copied`` is 1), and how many are missing from or extra in it."""
+    counts = both.groupBy(*keys).agg(F.sum("copied").alias("dst"), F.sum(1 - F.col("copied")).alias("src"))
+    return counts.withColumns({"missing": F.greatest(F.col("src") - F.col("dst"), F.lit(0)),
+                               "extra": F.greatest(F.col("dst") - F.col("src"), F.lit(0))})
 
 
 def copy_and_audit(spark: SparkSession, source: str, dest: str, header: str) -> DataFrame:
@@ -241,17 +262,13 @@ def copy_and_audit(spark: SparkSession, source: str, dest: str, header: str) ->
     validation.  ``data_rows`` and ``copied_rows`` exclude the header line.
     The audit counts the header like any other line.
     """
-    copied = copy_files(spark, source, dest)
-    audit = audit_copy(spark, source, dest)
-    report = copied.join(audit, "file_name", "left")
+    report = copy_files(spark, source, dest, header).join(audit_copy(spark, source, dest), "file_name", "left")
     return report.select(
-        "file_name", "size", "modified_at",
-        F.col("line_count"),
-        F.greatest(F.col("line_count") - 1, F.lit(0)).alias("data_rows"),
-        F.coalesce(F.col("first_line") == F.lit(header), F.lit(False)).alias("header_ok"),
-        F.greatest(F.coalesce(F.col("read_back_lines"), F.lit(0)) - 1, F.lit(0)).alias("copied_rows"),
-        F.coalesce(F.col("missing_rows"), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.col("extra_rows"), F.lit(0)).cast("bigint").alias("extra_rows"))
+        "file_name", "size", "modified_at", "line_count",
+        F.greatest(F.col("line_count") - 1, F.lit(0)).alias("data_rows"), "header_ok",
+        F.greatest(F.coalesce("read_back_lines", F.lit(0)) - 1, F.lit(0)).alias("copied_rows"),
+        F.coalesce("missing_rows", F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce("extra_rows", F.lit(0)).cast("bigint").alias("extra_rows"))
 
 
 # Writer and reader options that make a CSV copy exact: spaces kept, NULL written as \N so that
@@ -294,17 +311,9 @@ def copy_dataset(spark: SparkSession, source: str, sink: str, source_format: str
 def audit_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     """One row: rows in ``copy``, and rows missing from or extra in it, as multisets of whole rows.
 
-    Each side is counted per distinct row once, then the two counts meet in a
-    single full outer join on all columns (NULL equal to NULL), which gives
-    both directions of the difference in one pass.
+    Both sides are counted together in one pass, NULL equal to NULL.
     """
-    cols = source.columns
-    src = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("_src"))
-    dst = copy.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_dst"))
-    cond = [src[c].eqNullSafe(dst[c]) for c in cols]
-    both = src.join(dst, cond, "full")
-    s, d = F.coalesce(F.col("_src"), F.lit(0)), F.coalesce(F.col("_dst"), F.lit(0))
-    return both.groupBy().agg(
-        F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias("rows_read_back"),
-        F.coalesce(F.sum(F.greatest(s - d, F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(d - s, F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"))
+    both = source.withColumn("copied", F.lit(0)).union(copy.select(*source.columns).withColumn("copied", F.lit(1)))
+    return _differences(both, source.columns).groupBy().agg(
+        *[F.coalesce(F.sum(part), F.lit(0)).cast("bigint").alias(name)
+          for part, name in (("dst", "rows_read_back"), ("missing", "missing_rows"), ("extra", "extra_rows"))])

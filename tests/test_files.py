@@ -123,3 +123,40 @@ def test_header_found_across_chunk_boundaries(spark, tmp_path, monkeypatch):
     _write(tmp_path / "w" / "a.csv", HEADER + "\n1,X,Ann,01234,Paper,1.00\n")
     row = files.validate_files(spark, str(tmp_path / "w"), HEADER).first()
     assert (row.header_ok, row.line_count) == (True, 2)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up exports with swapped and renamed columns.
+    _write(tmp_path / "h" / "a.csv", "City,State,Sales\nRome,Lazio,1.5\n")
+    _write(tmp_path / "h" / "b.csv", 'State,City,Total\r\nTexas,"Austin, ""TX""",2\r\n\r\nTexas\r\n')
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("city", "state", "sales")])
+    rows = sorted(map(str, files.import_csv(spark, str(tmp_path / "h"), schema).collect()))
+    assert rows == sorted(["Row(city='Rome', state='Lazio', sales='1.5')",
+                           "Row(city='Austin, \"TX\"', state='Texas', sales=None)",
+                           "Row(city=None, state='Texas', sales=None)"])
+
+
+def test_unusual_file_names_and_lost_line_ends(spark, tmp_path):
+    names = ["_hidden.csv", ".dot.csv", "a b.csv", "sub/100%25 ü.csv"]
+    for name in names:
+        _write(tmp_path / "s" / name, HEADER + "\r\nx\r\n")
+    report = files.copy_and_audit(spark, str(tmp_path / "s"), str(tmp_path / "d"), HEADER).collect()
+    assert sorted(r.file_name for r in report) == sorted(names)
+    assert all((r.header_ok, r.copied_rows, r.missing_rows, r.extra_rows) == (True, 1, 0, 0) for r in report)
+    (tmp_path / "d" / "a b.csv").write_bytes(HEADER.encode() + b"\nx\n")
+    audit = {r.file_name: (r.missing_rows, r.extra_rows) for r in
+             files.audit_copy(spark, str(tmp_path / "s"), str(tmp_path / "d")).collect()}
+    assert audit["a b.csv"] == (2, 2) and audit["_hidden.csv"] == (0, 0)
+
+
+@pytest.mark.parametrize("range_bytes", [1, 5, 7, 1000])
+def test_lines_read_in_ranges(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(files, "_CHUNK", 3)
+    _write(tmp_path / "r" / "a.txt", "abcd\n\nlonger line\nz")
+    rows = files.file_lines(spark, str(tmp_path / "r"), range_bytes).orderBy("start").collect()
+    assert [(r.start, bytes(r.line)) for r in rows] == [(0, b"abcd"), (5, b""), (6, b"longer line"), (18, b"z")]
+
+
+def test_store_names_in_tasks():
+    assert files.task_location("s3a://bucket/in") == "s3://bucket/in"
+    assert files.task_location("wasbs://box@store.blob.core.windows.net/in") == "abfss://box@store.dfs.core.windows.net/in"
