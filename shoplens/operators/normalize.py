@@ -104,6 +104,29 @@ def insert_if_absent(stored: DataFrame, new: DataFrame, key: str, order_col: str
     return stored.unionByName(absent_rows(stored, new, key, order_col))
 
 
+def new_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers of ``lines`` that ``stored`` lacks, numbered on from its highest id (NULL equal to NULL)."""
+    known = stored.select(*[F.col(c).alias(f"_{c}") for c in CUSTOMER_COLUMNS])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CUSTOMER_COLUMNS]
+    highest = stored.agg(F.max("customer_id")).first()[0] or 0
+    fresh = lines.select(*CUSTOMER_COLUMNS).distinct().join(known, same, "left_anti")
+    return extract_customers(fresh).withColumn("customer_id", F.col("customer_id") + highest)
+
+
+def new_products(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Products of ``lines`` that ``stored`` lacks, as first described (lowest row id, then file and line)."""
+    described = lines.where("product_id is not null").groupBy("product_id").agg(
+        F.min_by(F.struct(*PRODUCT_COLUMNS[1:]), F.struct("row_id", "file_name", "line_no")).alias("first"))
+    return described.join(stored, "product_id", "left_anti").select("product_id", "first.*")
+
+
+def differing_descriptions(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct descriptions in ``lines`` that are not the one ``products`` has for the id."""
+    kept = products.select("product_id", F.struct(*PRODUCT_COLUMNS[1:]).alias("_kept"))
+    return (lines.select(*PRODUCT_COLUMNS).distinct().join(kept, "product_id")
+            .where(~F.struct(*PRODUCT_COLUMNS[1:]).eqNullSafe(F.col("_kept"))).drop("_kept"))
+
+
 def build_sales_model(lines: DataFrame, previous_orders: DataFrame | None = None) -> dict[str, DataFrame]:
     """The normalized model of a set of sales lines, as lazy DataFrames.
 

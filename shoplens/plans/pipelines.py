@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.dates import parse_month_first
 from shoplens.operators import layout, normalize
@@ -17,6 +19,7 @@ from shoplens.operators.orders import adjust_stock, apply_batches
 from shoplens.session import materialize, new_run_dir, path_exists
 from shoplens.sources import landing
 from shoplens.sources.files import copy_dataset
+from shoplens.sources.headers import header_report, rows_by_header
 from shoplens.sources.tables import read_table, save_table, table_path
 
 
@@ -105,6 +108,58 @@ def merge_orders(spark: SparkSession, staged_lines: DataFrame, orders_path: str)
     return fresh.count()
 
 
+def merge_landed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customers, ids included, plus those that only the landing files have."""
+    run = new_run_dir(spark, "merge_customers")
+    normalize.extract_customers(_t(spark, data_dir, "retail_lines")).write.parquet(f"{run}/customers")
+    merge_customers(spark, ingest_landing_files(spark, data_dir, f"{run}/staging"), f"{run}/customers")
+    return spark.read.parquet(f"{run}/customers")
+
+
+def merge_customers(spark: SparkSession, staged_lines: DataFrame, path: str) -> None:
+    """Append to the customer table at ``path`` the customers of ``staged_lines`` that it lacks."""
+    fresh = normalize.new_customers(spark.read.parquet(path), staged_lines)
+    materialize(fresh, "new_customers").write.mode("append").parquet(path)
+
+
+def merge_landed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products plus those that only the landing files have.
+
+    ``other_descriptions`` counts the differing descriptions in the landing files,
+    which are stored beside the table.
+    """
+    run = new_run_dir(spark, "merge_products")
+    normalize.extract_products(_t(spark, data_dir, "retail_lines")).write.parquet(f"{run}/products")
+    return merge_products(spark, ingest_landing_files(spark, data_dir, f"{run}/staging"), f"{run}/products",
+                          f"{run}/differing_descriptions")
+
+
+def merge_products(spark: SparkSession, staged_lines: DataFrame, path: str, report_path: str) -> DataFrame:
+    """Append to the product table at ``path`` the products that it lacks; write and count differing descriptions."""
+    fresh = normalize.new_products(spark.read.parquet(path), staged_lines)
+    materialize(fresh, "new_products").write.mode("append").parquet(path)
+    products = spark.read.parquet(path)
+    normalize.differing_descriptions(products, staged_lines).write.parquet(report_path)
+    counts = spark.read.parquet(report_path).groupBy("product_id").agg(F.count(F.lit(1)).alias("other_descriptions"))
+    return products.join(counts, "product_id", "left").fillna(0, ["other_descriptions"])
+
+
+def append_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored staging table after appending the landing files, each read by its own header.
+
+    Files whose header is not the expected one are reported beside the table.
+    """
+    run = new_run_dir(spark, "append")
+    stored = _t(spark, data_dir, "retail_lines")
+    stored.write.parquet(f"{run}/retail_lines")
+    lines = _t(spark, data_dir, "export_lines").select("file_name", (F.col("line_no") == 1).alias("is_header"), "line")
+    header_report(lines, landing.HEADER).write.parquet(f"{run}/unexpected_headers")
+    columns = T.StructType([field for field in stored.schema.fields if field.name != "ingested_at"])
+    rows = rows_by_header(lines, columns).withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    rows.select(*stored.columns).write.mode("append").parquet(f"{run}/retail_lines")
+    return spark.read.parquet(f"{run}/retail_lines")
+
+
 SALES_LINES_COPY_SQL = """SELECT count(*) AS rows_read, count(*) AS rows_written, count(*) AS rows_read_back,
        0 AS missing_rows, 0 AS extra_rows FROM retail_lines"""
 

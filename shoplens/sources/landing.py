@@ -74,6 +74,16 @@ def _field_count(text: Column) -> Column:
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
+def lines_to_store(lines: DataFrame, header: str = HEADER) -> DataFrame:
+    """All lines but the headers of accepted files, with ``header_ok``: whether their file is accepted."""
+    fits = F.regexp_replace("line", "\r$", "") == F.lit(header)
+    headers = (lines.where(F.col("line_no") == 1).groupBy(F.col("file_name").alias("_file"))
+               .agg(F.bool_and(fits).alias("header_ok")))
+    return (lines.join(headers, F.col("file_name") == F.col("_file"), "left").drop("_file")
+            .withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
+            .where(~(F.col("header_ok") & (F.col("line_no") == 1))))
+
+
 def classify_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Every landing line once, as accepted staging row or quarantined line.
 
@@ -83,27 +93,17 @@ def classify_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     Computing both outcomes in one projection parses each line exactly once.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", (text == F.lit(header)).alias("header_ok")))
-    bad_files = headers.groupBy("file_name").agg(F.bool_and("header_ok").alias("header_ok")) \
-        .where(~F.col("header_ok")).select("file_name")
-    has_header = headers.select("file_name").distinct()
-
-    body = lines.where(F.col("line_no") > 1)
-    rejected_file_lines = (lines.join(bad_files, "file_name", "left_semi")
-                           .unionByName(body.join(has_header, "file_name", "left_anti"))
-                           .select("file_name", "line_no", F.lit("bad_header").alias("reason"), "line"))
-    good = body.join(has_header, "file_name", "left_semi").join(bad_files, "file_name", "left_anti")
+    good = lines_to_store(lines, header)
 
     schema = ", ".join(f"f{i} string" for i in range(len(FIELD_COLUMNS)))
     options = {"escape": '"', "quote": '"', "nullValue": _NO_NULL, "mode": "PERMISSIVE",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = good.select("file_name", "line_no", "line",
+    parsed = good.select("file_name", "line_no", "line", "header_ok",
                          _field_count(text).alias("_n"),
                          F.from_csv(text, schema, options).alias("_f"))
     # Each step is its own projection: an expensive column used several times
     # above is then computed once per line instead of once per use.
-    fields = parsed.select("file_name", "line_no", "line", "_n",
+    fields = parsed.select("file_name", "line_no", "line", "header_ok", "_n",
                            *[F.trim(F.col(f"_f.f{i}")).alias(c) for i, c in enumerate(FIELD_COLUMNS)])
     casts = {"row_id": "bigint", "quantity": "int", "sales": "decimal(10,2)",
              "discount": "decimal(4,2)", "profit": "decimal(10,2)"}
@@ -113,7 +113,8 @@ def classify_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
         wrong = ~F.coalesce(F.col(c).rlike(shape), F.lit(False)) | F.col(f"_{c}").isNull()
         return ~(F.coalesce(F.col(c), F.lit("")) == "") & wrong if optional else wrong
 
-    reason = (F.when(F.col("_n") != len(FIELD_COLUMNS), "field_count")
+    reason = (F.when(~F.col("header_ok"), "bad_header")
+              .when(F.col("_n") != len(FIELD_COLUMNS), "field_count")
               .when(bad_number("row_id", _INTEGER, False), "bad_row_id")
               .when(bad_number("quantity", _INTEGER, True), "bad_quantity")
               .when(bad_number("sales", _DECIMAL, True), "bad_sales")
@@ -123,13 +124,9 @@ def classify_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     ok = F.col("reason").isNull()
     values = [F.when(ok, F.col(f"_{c}") if c in casts else F.nullif(F.col(c), F.lit(""))).alias(c)
               for c in FIELD_COLUMNS]
-    checked = labelled.select("file_name", "line_no", *values,
-                            F.when(ok, "accepted").otherwise("quarantined").alias("outcome"),
-                            "reason", F.when(~ok, F.col("line")).alias("line"))
-    typed_nulls = [F.lit(None).cast(STAGING_SCHEMA[c].dataType).alias(c) for c in FIELD_COLUMNS]
-    whole_files = rejected_file_lines.select("file_name", "line_no", *typed_nulls,
-                                             F.lit("quarantined").alias("outcome"), "reason", "line")
-    return checked.unionByName(whole_files)
+    return labelled.select("file_name", "line_no", *values,
+                           F.when(ok, "accepted").otherwise("quarantined").alias("outcome"),
+                           "reason", F.when(~ok, F.col("line")).alias("line"))
 
 
 def parse_lines(lines: DataFrame, header: str = HEADER) -> tuple[DataFrame, DataFrame]:
@@ -159,8 +156,10 @@ def ingest(lines: DataFrame, staging_dir: str) -> str:
     and ``loads/``, the list of loaded files per load, written last as the
     commit record.  Readers see only committed loads (see
     :func:`read_staging`), so a load that dies half-way leaves nothing
-    visible, and a rerun over files already loaded adds nothing.  Returns the
-    new ``load_id``.
+    visible, and a rerun over files already loaded adds nothing.  Before the
+    commit the stored lines are counted, and a count other than that of the
+    lines given is an error.  ``reports/`` keeps the counts of each load by
+    outcome.  Returns the new ``load_id``.
     """
     spark = lines.sparkSession
     load_id = uuid.uuid4().hex
@@ -171,6 +170,15 @@ def ingest(lines: DataFrame, staging_dir: str) -> str:
     tag = F.lit(load_id).alias("load_id")
     classify_lines(lines).select("*", tag).write.mode("append") \
         .partitionBy("load_id", "outcome").parquet(f"{staging_dir}/lines")
+    stored = spark.read.schema(STORED_SCHEMA).parquet(f"{staging_dir}/lines").where(F.col("load_id") == load_id) \
+        if path_exists(spark, f"{staging_dir}/lines/load_id={load_id}") else spark.createDataFrame([], STORED_SCHEMA)
+    counts = {row.outcome: row["count"] for row in stored.groupBy("outcome").count().collect()}
+    expected = lines_to_store(lines).count()
+    if sum(counts.values()) != expected:
+        raise RuntimeError(f"load {load_id} stored {counts} of {expected} lines")
+    spark.createDataFrame([(load_id, counts.get("accepted", 0), counts.get("quarantined", 0))],
+                          "load_id string, accepted long, quarantined long").coalesce(1) \
+        .write.mode("append").parquet(f"{staging_dir}/reports")
     lines.select("file_name").distinct().select("file_name", tag) \
         .write.mode("append").parquet(loads_path)
     return load_id

@@ -1,5 +1,8 @@
 """What jobs must leave alone: other tables, stored rows, and orders without an id."""
 
+import os
+from collections import Counter
+
 import pytest
 
 from shoplens.operators.joins import customer_orders
@@ -46,3 +49,39 @@ def test_all_white_space_is_trimmed(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/retail_lines.parquet").limit(1)
     cleaned = clean_lines(lines.withColumns({"city": F.lit("\t Rome \n"), "state": F.lit("\t")})).first()
     assert (cleaned.city, cleaned.state) == ("Rome", None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merges_keep_stored_customers_and_products(spark, folder, tmp_path):
+    from shoplens.operators import normalize
+    from shoplens.plans import pipelines
+
+    data = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    lines = spark.read.parquet(f"{data}/retail_lines.parquet")
+    staged = pipelines.ingest_landing_files(spark, data)
+    keys = list(normalize.CUSTOMER_COLUMNS)
+
+    path = str(tmp_path / "customers")
+    normalize.extract_customers(lines).write.parquet(path)
+    stored = set(spark.read.parquet(path).collect())
+    for _ in range(2):
+        pipelines.merge_customers(spark, staged, path)
+        merged = spark.read.parquet(path).collect()
+        assert stored <= set(merged) and len({r.customer_id for r in merged}) == len(merged)
+        assert sorted(str(tuple(r)[1:]) for r in merged) == sorted(
+            str(tuple(r)) for r in lines.select(*keys).union(staged.select(*keys)).distinct().collect())
+    assert min(r.customer_id for r in set(merged) - stored) > max(r.customer_id for r in stored)
+
+    path = str(tmp_path / "products")
+    normalize.extract_products(lines).write.parquet(path)
+    stored = set(spark.read.parquet(path).collect())
+    first = pipelines.merge_products(spark, staged, path, str(tmp_path / "a")).collect()
+    again = pipelines.merge_products(spark, staged, path, str(tmp_path / "b")).collect()
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    expected = {r[0]: tuple(r) for r in stored}
+    new = [r for r in staged.orderBy("row_id", "file_name", "line_no").collect() if r.product_id is not None]
+    for r in new:
+        expected.setdefault(r.product_id, (r.product_id, r.product_name, r.category, r.sub_category))
+    described = {(r.product_id, r.product_name, r.category, r.sub_category) for r in new}
+    others = Counter(d[0] for d in described if d != expected[d[0]])
+    assert sorted(str(tuple(r)) for r in first) == sorted(str((*row, others[key])) for key, row in expected.items())
