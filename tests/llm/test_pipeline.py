@@ -25,3 +25,11 @@ def test_stages(spark, tmp_path):
     assert docs.where("doc_id = 3").first().text == text("c")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in pieces.collect()} == {1, 2, 3}
+
+
+def test_a_copy_loses_its_short_lines_too(spark):
+    text = "Contents\none two three four five six seven eight nine\nshort end"
+    docs = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, "Contents\nown words", 0)],
+                                 "doc_id long, text string, n_chars long")
+    assert sorted(map(tuple, corpus_pipeline.line_dedup(spark, docs, "").collect())) == [
+        (1, text, len(text)), (3, "own words", 9)]
