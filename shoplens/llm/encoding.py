@@ -12,7 +12,6 @@ from shoplens.llm.word_hashes import LOWER
 
 #: Ends every document in token streams.
 END_ID = 1
-_END = END_ID.to_bytes(4, "little")
 #: Words kept per worker before the store starts afresh, which bounds its memory.
 KEPT_WORDS = 1_200_000
 #: A control character that stands between words encoded in one call; it has an id of its own.
@@ -69,7 +68,7 @@ class WordEncoder:
             marked = [word for word in others if MARK in word]
             self.known.update(zip(marked, (ids.tobytes() for ids in self._ids(marked)), strict=True))
 
-    def encode(self, data: bytes) -> np.ndarray:
+    def encode(self, data: bytes, end_id: int = END_ID) -> np.ndarray:
         """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
         if b"<|" not in data:  # special tokens are matched before letters are lower-cased
             data = data.translate(LOWER)
@@ -81,7 +80,7 @@ class WordEncoder:
                 self.known.clear()
             self._learn(list(missing))
             found = [self.known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
-        found.append(_END)
+        found.append(end_id.to_bytes(4, "little"))
         return np.frombuffer(b"".join(found), "<u4")
 
 
