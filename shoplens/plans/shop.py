@@ -212,8 +212,8 @@ DELIVERED_SALES_BY_MONTH_SQL = """WITH orders AS (SELECT DISTINCT * FROM shop_or
 items AS (SELECT DISTINCT * FROM shop_order_items)
 SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month_start, p.category,
        count(DISTINCT o.order_id) AS order_count, CAST(coalesce(sum(i.quantity), 0) AS BIGINT) AS units,
-       CAST(round(coalesce(sum(CAST(i.quantity * i.unit_price * (100 - i.discount_pct) AS DECIMAL(38, 2))), 0) / 100, 2)
-            AS DECIMAL(20, 2)) AS revenue
+       CAST(round(CAST(coalesce(sum(i.quantity * i.unit_price * (100 - i.discount_pct)), 0) AS DECIMAL(30, 2))
+                  * CAST(0.01 AS DECIMAL(3, 2)), 2) AS DECIMAL(20, 2)) AS revenue
 FROM items i JOIN orders o USING (order_id) LEFT JOIN shop_products p USING (product_id) GROUP BY 1, 2"""
 
 

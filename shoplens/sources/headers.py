@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+#: A double-quoted CSV field, doubled quotes inside it included.  It never goes back, so long fields need no stack.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _NUMBERS = {T.LongType: r"^-?[0-9]+$", T.IntegerType: r"^-?[0-9]+$", T.DecimalType: r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"}
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line; quoted ones may hold commas and doubled quotes."""
     text = F.concat(F.lit(","), F.regexp_replace(line, "\r$", ""))
-    fields = F.regexp_extract_all(text, F.lit(f",({_QUOTED}(?=,|$)|[^,]*)"), F.lit(1))
+    fields = F.regexp_extract_all(text, F.lit(f",({QUOTED}(?=,|$)|[^,]*)"), F.lit(1))
     return F.transform(fields, lambda field: F.when(
-        field.rlike(f"^{_QUOTED}$"), F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
+        field.rlike(f"^{QUOTED}$"), F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
         .otherwise(field))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import path_exists
+from shoplens.sources.headers import QUOTED
 
 # Expected header of a sales export file, field by field.
 HEADER_FIELDS = (
@@ -62,15 +63,13 @@ STORED_SCHEMA = T.StructType([
 
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# A double-quoted CSV field, doubled quotes inside it included.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
 # Marker that never occurs in a line, so that from_csv keeps empty fields apart from NULL.
 _NO_NULL = "\u0000"
 
 
 def _field_count(text: Column) -> Column:
     """Number of comma-separated fields, commas inside quoted fields not counted."""
-    bare = F.regexp_replace(text, _QUOTED, "")
+    bare = F.regexp_replace(text, QUOTED, "")
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 

@@ -8,6 +8,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.sources import landing
 from shoplens.sources.tables import read_table
@@ -98,3 +99,13 @@ def test_load_of_header_only_files_reads_back_empty(spark, tmp_path):
     landing.ingest(lines, staging)
     assert landing.read_staging(spark, staging).count() == 0
     assert landing.read_staging(spark, staging, "quarantine").count() == 0
+
+
+def test_long_quoted_fields(spark):
+    # Made-up lines: many doubled quotes, and a quote that is never closed.
+    fields = [str(i) for i in range(17)]
+    lines = [",".join(['"' + '""' * 100_000 + '"', *fields]), ",".join(['"' + "x" * 100_000, *fields])]
+    df = spark.createDataFrame([(line, i) for i, line in enumerate([landing.HEADER, *lines], 1)],
+                               "line string, line_no long")
+    found = landing.classify_lines(df.withColumn("file_name", F.lit("a.csv"))).orderBy("line_no").collect()
+    assert [r.reason for r in found] == ["bad_row_id", "bad_row_id"]
