@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 
 from shoplens.operators.orders import apply_batches
-from shoplens.streaming import landing_ingest, monthly_sales, order_batches
+from shoplens.streaming import landing_ingest, monthly_sales, order_batches, sales_orders
 
 D = decimal.Decimal
 LINE_SCHEMA = "order_date string, sales decimal(10,2)"
@@ -30,6 +30,30 @@ def test_monthly_totals_survive_a_restart_and_late_lines(spark, tmp_path):
                    dt.date(2024, 3, 1): None}
 
 
+def test_orders_follow_their_first_line(spark, tmp_path):
+    src, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    schema = ("row_id long, order_id string, order_date string, customer_name string, product_id string, "
+              "sales decimal(10,2), quantity int, profit decimal(10,2)")
+    columns = spark.createDataFrame([], schema).schema
+
+    def line(row_id, order_id, name):
+        """A made-up sales line."""
+        return row_id, order_id, "1/5/2024", name, "P-1", D("1.00"), 1, None
+
+    def land(*lines):
+        _drop(spark, lines, schema, src)
+        sales_orders.start(spark, src, columns, ckpt, out).awaitTermination()
+        return {r.order_id: r.customer_name for r in sales_orders.read_orders(spark, out).collect()}
+
+    assert land(line(5, "A", "five"), line(7, "A", "seven"), line(9, "B", "nine")) == {"A": "five", "B": "nine"}
+    assert land(line(3, "B", "three"), line(6, "A", "six"), line(5, "A", "five"), line(8, "b", "eight")) == {
+        "A": "five", "B": "three", "b": "eight"}
+    # As if a batch had been written again after a failure: its orders are there twice.
+    spark.read.parquet(f"{out}/batch=0").write.parquet(f"{out}/batch=7")
+    assert land(line(1, "A", None)) == {"A": None, "B": "three", "b": "eight"}
+    assert sales_orders.read_orders(spark, out).where("order_id = 'A'").first().order_date == dt.date(2024, 1, 5)
+
+
 def test_landing_stream_takes_each_file_once(spark, tmp_path):
     src, ckpt, staging = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "staging")
     header = ("Row ID,Order ID,Order Date,Customer Name,Segment,Country,City,State,Postal Code,Region,"
