@@ -69,7 +69,7 @@ def task_location(path: str) -> str:
     return path
 
 
-def _open_folder(spark: SparkSession, path: str):
+def open_folder(spark: SparkSession, path: str):
     """``(connect, only)``: ``connect()`` opens the folder ``path`` in a task as file system and base path.
 
     If ``path`` is a file, the folder is its parent and ``only`` the file's name.
@@ -97,7 +97,7 @@ def file_metadata(spark: SparkSession, path: str) -> DataFrame:
     Empty files and names that start with a dot or an underscore are included.
     Folders are listed in the tasks, so the list never passes through the driver.
     """
-    connect, only = _open_folder(spark, path)
+    connect, only = open_folder(spark, path)
 
     def list_top(batches):
         import pandas as pd
@@ -130,8 +130,8 @@ _STAT_SCHEMA = "file_name string, size long, modified_at timestamp"
 
 def _read_files(spark: SparkSession, source: str, dest: str | None, header: str, tasks: int | None) -> DataFrame:
     """Stream each file once, copying it if ``dest`` is set: its metadata, bytes, lines and whether its header fits."""
-    from_source = _open_folder(spark, source)[0]
-    to_dest = _open_folder(spark, dest)[0] if dest else None
+    from_source = open_folder(spark, source)[0]
+    to_dest = open_folder(spark, dest)[0] if dest else None
     chunk_size, expected = _CHUNK, header.encode()
 
     def run(batches):
@@ -200,7 +200,7 @@ def file_lines(spark: SparkSession, path: str, range_bytes: int = 128 << 20) ->
     Lines are bytes and end at line feeds only, so a carriage return stays.
     Large files are read in ranges by several tasks.
     """
-    connect, _ = _open_folder(spark, path)
+    connect, _ = open_folder(spark, path)
     chunk_size = _CHUNK
 
     def read(batches):
@@ -282,8 +282,8 @@ def copy_dataset(spark: SparkSession, source: str, sink: str, source_format: str
                  sink_format: str = "csv", schema: T.StructType | None = None) -> DataFrame:
     """Copy a dataset to another location (and format), then audit the copy.
 
-    The copy is one distributed read and write; rows read and written are
-    counted by an observation on the written plan.  The sink is read back
+    The copy is one distributed read and write.  Rows written are counted as they
+    pass to the writer, rows read by a count of the source on its own.  The sink is read back
     with the source's schema and compared as a multiset of rows both ways.
     Returns one row: ``rows_read``, ``rows_written``, ``rows_read_back``,
     ``missing_rows`` (source rows absent from the copy) and ``extra_rows``.
@@ -303,7 +303,7 @@ def copy_dataset(spark: SparkSession, source: str, sink: str, source_format: str
     writer.save(sink)
     rows_written = watch.get["rows"]
     back = reader(sink_format).schema(src.schema).load(sink)
-    return audit_rows(src, back).select(F.lit(rows_written).cast("bigint").alias("rows_read"),
+    return audit_rows(src, back).select(F.lit(src.count()).cast("bigint").alias("rows_read"),
                                         F.lit(rows_written).cast("bigint").alias("rows_written"),
                                         "rows_read_back", "missing_rows", "extra_rows")
 
