@@ -12,8 +12,10 @@ from shoplens.llm.word_hashes import LOWER
 
 #: Ends every document in token streams.
 END_ID = 1
-#: Words kept per worker before the store starts afresh, which bounds its memory.
-KEPT_WORDS = 1_200_000
+#: About so many bytes of words and ids are kept per worker before the store starts afresh.
+KEPT_BYTES = 96 << 20
+#: What an entry of the store takes beside the characters of its word and its ids.
+_ENTRY_BYTES = 170
 #: A control character that stands between words encoded in one call; it has an id of its own.
 MARK = b"\x7f"
 _LAST_MARKS = (b",", b".")
@@ -32,12 +34,12 @@ class WordEncoder:
     text, keep a run of letters together, and split punctuation from it.
     """
 
-    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+    def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         [self.mark] = self._ids([MARK])[0]
         self.last_marks = {mark: self._ids([mark])[0].tobytes() for mark in _LAST_MARKS}
-        self.kept_words = kept_words
+        self.kept_bytes, self.bytes = kept_bytes, 0
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -76,9 +78,11 @@ class WordEncoder:
         found = list(map(self.known.get, words))
         if None in found:
             missing = {word for word, ids in zip(words, found, strict=True) if ids is None}
-            if len(self.known) + len(missing) > self.kept_words:
+            if self.bytes > self.kept_bytes:
                 self.known.clear()
+                self.bytes = 0
             self._learn(list(missing))
+            self.bytes += sum(map(len, missing)) + sum(len(self.known[word]) for word in missing) + _ENTRY_BYTES * len(missing)
             found = [self.known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
         found.append(end_id.to_bytes(4, "little"))
         return np.frombuffer(b"".join(found), "<u4")

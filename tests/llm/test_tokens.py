@@ -35,7 +35,7 @@ def test_counts_equal_the_library():
 def test_word_ids_equal_the_library():
     path = tokenizer_file("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    for encoder in (WordEncoder(path), WordEncoder(path, kept_words=5)):
+    for encoder in (WordEncoder(path), WordEncoder(path, kept_bytes=5)):
         for text in odd_texts(400):
             assert encoder.encode(text.encode()).tolist() == [*whole.encode(text, add_special_tokens=False).ids, END_ID]
 
