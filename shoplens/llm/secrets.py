@@ -27,10 +27,11 @@ KINDS = [*PATTERNS, "entropy"]
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits per character that a window must reach: hexadecimal strings, one case with digits, and mixed ones.
-LEAST_ENTROPY = [(r"^[0-9a-fA-F]+$", 3.2), (r"^([0-9a-z]+|[0-9A-Z]+)$", 3.7), (r"", 3.9)]
-#: Harmless: UUIDs, dates, words joined by marks, and placeholders.
+#: 99 in 100 random windows of each kind do.
+LEAST_ENTROPY = [(r"^[0-9a-fA-F]+$", 2.88), (r"^([0-9a-z]+|[0-9A-Z]+)$", 3.38), (r"", 3.64)]
+#: Harmless: UUIDs, dates, words joined by marks, and placeholders of up to 100 characters.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-           r"|^[A-Za-z]+([-_/=+][A-Za-z]+|[-_/=+][0-9]+)+$|(?i)example|placeholder|dummy|xxxx")
+           r"|^[A-Za-z]++(?:[-_/=+](?:[A-Za-z]++|[0-9]++))++$|^(?=.{1,100}$)(?i).*(?:example|placeholder|dummy|xxxx)")
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPAN = "array<struct<start: int, order: int, end: int, match: string>>"
@@ -64,30 +65,29 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     The counts are kept from window to window: one character enters and one leaves.
     """
     weights = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
-
-    def symbol(place: Column) -> Column:
-        return F.instr(F.lit(_ALPHABET), F.substring(text, place, F.lit(1)))
-
-    def moved(counts: Column, which: Column, by: int) -> Column:
-        return F.transform(counts, lambda n, i: F.when(i == which - 1, n + by).otherwise(n))
-
-    def step(state: Column, place: Column) -> Column:
-        """``total`` is the sum of n log2 n over the counts n of the window's characters."""
-        entering, leaving = symbol(place), symbol(place - window)
-        before = F.get(state["counts"], entering - 1)
-        counts = moved(state["counts"], entering, 1)
-        total = state["total"] + F.get(weights, before + 1) - F.get(weights, before)
-        after = F.get(counts, leaving - 1)
-        full = place > window
-        total = F.when(full, total + F.get(weights, after - 1) - F.get(weights, after)).otherwise(total)
-        counts = F.when(full, moved(counts, leaving, -1)).otherwise(counts)
-        entropy = F.when(place >= window, F.lit(math.log2(window)) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"),
-                        F.greatest(state["highest"], entropy).alias("highest"))
+    symbols = F.transform(F.slice(F.split(text, ""), F.lit(1), F.length(text)), lambda c: F.instr(F.lit(_ALPHABET), c))
+    # A symbol leaves the window when as many others have entered; before that nothing does, written as 0.
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(0), window), symbols), F.lit(1), F.length(text))
+
+    def change(counts: Column, symbol: Column, by: int) -> Column:
+        """What the sum of n log2 n over the counts n gains when the symbol's count changes."""
+        count = F.get(counts, symbol - 1)
+        return F.get(weights, count + by) - F.get(weights, count)
+
+    def step(state: Column, moved: Column) -> Column:
+        enters, leaves = moved["enters"], moved["leaves"]
+        counts = F.transform(state["counts"], lambda n, i: n + (i == enters - 1).cast("int") - (i == leaves - 1).cast("int"))
+        total = state["total"] + F.when(enters == leaves, 0.0).otherwise(
+            change(state["counts"], enters, 1) + F.when(leaves > 0, change(state["counts"], leaves, -1)).otherwise(0.0))
+        return F.struct(counts.alias("counts"), total.alias("total"), (state["size"] + 1).alias("size"),
+                        F.when(state["size"] + 1 < window, F.lit(None)).otherwise(F.least(state["lowest"], total))
+                        .alias("lowest"))
 
     start = F.struct(F.array_repeat(F.lit(0), len(_ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0.0).alias("highest"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda state: state["highest"])
+                     F.lit(0).alias("size"), F.lit(None).cast("double").alias("lowest"))
+    # The smaller that sum, the higher is the window's entropy.
+    return F.aggregate(F.arrays_zip(symbols.alias("enters"), leaving.alias("leaves")), start, step,
+                       lambda state: F.coalesce(F.lit(math.log2(window)) - state["lowest"] / window, F.lit(0.0)))
 
 
 def looks_random(text: Column) -> Column:
@@ -104,7 +104,7 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     A span has ``start``, ``end`` (exclusive, in characters), ``order`` (its
     kind's place in ``KINDS``) and ``match``.  Random strings that overlap a
     pattern's span are not listed again.  NULL and empty texts have no spans;
-    rows without an id and repeated rows are scanned like any other.
+    texts and the strings in them may be of any length; rows without an id and repeated rows are scanned like any other.
     """
     text = F.col("text")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
