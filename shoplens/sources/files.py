@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.differences import differing_buckets, differing_rows
 from shoplens.session import materialize
 from shoplens.sources.headers import header_names, rows_by_header, typed_text
 
@@ -311,9 +312,12 @@ def copy_dataset(spark: SparkSession, source: str, sink: str, source_format: str
 def audit_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     """One row: rows in ``copy``, and rows missing from or extra in it, as multisets of whole rows.
 
-    Both sides are counted together in one pass, NULL equal to NULL.
+    NULL equals NULL.  Only where checksums differ are rows compared, so auditing a
+    good copy shuffles hardly anything.
     """
-    both = source.withColumn("copied", F.lit(0)).union(copy.select(*source.columns).withColumn("copied", F.lit(1)))
-    return _differences(both, source.columns).groupBy().agg(
-        *[F.coalesce(F.sum(part), F.lit(0)).cast("bigint").alias(name)
-          for part, name in (("dst", "rows_read_back"), ("missing", "missing_rows"), ("extra", "extra_rows"))])
+    copy = copy.select(*source.columns)
+    buckets = materialize(differing_buckets(source, copy), "audited_buckets")
+    wrong = differing_rows(source, copy, buckets).groupBy().agg(
+        *[F.coalesce(F.sum(part), F.lit(0)).cast("bigint").alias(f"{part}_rows") for part in ("missing", "extra")])
+    read = buckets.groupBy().agg(F.coalesce(F.sum("copy_rows"), F.lit(0)).cast("bigint").alias("rows_read_back"))
+    return read.join(F.broadcast(wrong)).select("rows_read_back", "missing_rows", "extra_rows")
