@@ -24,6 +24,9 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 #: A host is given up when its shrunk share of failing documents is above this.
 MAX_HOST_FAILURE = 0.5
+#: Likeness within hosts is judged as if so many more documents had shown none; it matters only for few documents.
+#: A host's rate is always shrunk as if it had a few more documents of the usual rate.
+UNLIKE_DOCS, LEAST_WEIGHT = 20, 3
 
 _SYMBOLS = b"#*$%&|<>"
 #: White space, and the bytes that continue a character.
@@ -58,15 +61,20 @@ def failing_hosts(judged: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> D
     """The hosts to give up, as ``host, n_docs, failure_rate``.
 
     ``judged`` has a row per document with ``host`` and ``base_failed``.  The
-    prior has the mean and spread of the hosts' own failure rates.  Documents
-    without a host count for no host.
+    prior has the documents' overall failure rate, and a weight that follows from
+    how much more alike the documents of one host are than those of different
+    ones.  Documents without a host count for none.
     """
     hosts = judged.where("host is not null").groupBy("host").agg(
         F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
-    rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, spread = mean or 0.0, max(spread or 0.0, 1e-6)
-    weight = max(mean * (1 - mean) / spread - 1, 1.0)
+    docs, failed, more = hosts.agg(F.sum("n_docs"), F.sum("n_failed"), F.sum(F.col("n_docs") - 1)).first()
+    mean = (failed or 0) / (docs or 1)
+    n, bad = F.col("n_docs"), F.col("n_failed")
+    # The products of two different documents' deviations from the mean, summed over all pairs of a host.
+    pairs = F.pow(bad - n * mean, F.lit(2)) - bad * (1 - mean) ** 2 - (n - bad) * mean ** 2
+    together = hosts.agg(F.sum(pairs / n)).first()[0] or 0.0
+    alike = together / (mean * (1 - mean)) / (more + UNLIKE_DOCS) if 0 < mean < 1 else 0.0
+    weight = max(1 / max(alike, 1e-6) - 1, LEAST_WEIGHT)
     return hosts.select("host", "n_docs", ((F.col("n_failed") + weight * mean) / (F.col("n_docs") + weight))
                         .alias("failure_rate")).where(F.col("failure_rate") > max_failure)
 

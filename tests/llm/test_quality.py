@@ -37,6 +37,13 @@ def test_bad_hosts_lose_their_documents(spark):
     assert len(hosts) == 162 and "bad" not in hosts and "tiny" in hosts and None in hosts
 
 
+def test_small_hosts_are_not_judged_by_chance(spark):
+    rows = [(f"one{i}", i % 10 == 0) for i in range(200)] + [("three", True), ("three", True), ("three", False)]
+    rows += [("bad", True)] * 30
+    judged = spark.createDataFrame(rows, "host string, base_failed boolean")
+    assert [r.host for r in failing_hosts(judged).collect()] == ["bad"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert keep_good_documents(docs).count() == 0
