@@ -29,7 +29,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id",
 
     Every document ends with the end id; NULL and empty texts consist of it
     alone.  ``file_start`` counts the ids before the document in its partition,
-    which becomes one file.  Rows without an id come first and repeated rows
+    which becomes one file or, if Spark limits their rows, several.  Rows without an id come first and repeated rows
     follow each other.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -66,8 +66,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.orc(path).withColumn("file", F.col("_metadata.file_path"))
     in_order = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (stored.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("size"))
-             .select("file", F.coalesce(F.sum("size").over(in_order), F.lit(0)).alias("before")))
+    files = (stored.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("size"),
+                                          F.min("file_start").alias("first_start"))
+             # One task's rows may be in several files, and file_start counts from the first of them.
+             .select("file", (F.coalesce(F.sum("size").over(in_order), F.lit(0)) - F.col("first_start")).alias("before")))
     return stored.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
 

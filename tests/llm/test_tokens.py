@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from shoplens.llm.encoding import END_ID, WordEncoder, tokenizer_file
 from shoplens.llm.token_counts import TokenCounter, count_tokens
 from shoplens.llm.token_files import read_token_files, write_token_files
+from shoplens.session import scoped_conf
 
 WORDS = ["The", "quick", "fox's", "it'll", "<|endoftext|>", "12345", "###,", "a.b", "ünï", "日本語", "é",
          "x y", "\x7f", "\x00", "Σας", "ΟΔΟΣ", "<|ENDOFTEXT|>", "word,", "End.", "don't.", "　z", "🙂🙂", "...", ",,"]
@@ -63,6 +64,13 @@ def test_files_round_trip(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/ids").where("doc_id = 7").count() == 1
 
 
+def test_starts_when_a_task_writes_several_files(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "one two") for i in range(6)], "doc_id long, text string")
+    with scoped_conf(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        write_token_files(docs, f"{tmp_path}/ids", tokenizer_file("word_bpe_49k.json"))
+    assert [r.start for r in read_token_files(spark, f"{tmp_path}/ids").orderBy("doc_id").collect()] == [0, 3, 6, 9, 12, 15]
+
+
 def test_files_of_an_empty_table(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/ids",
                       tokenizer_file("word_bpe_49k.json"))
