@@ -29,8 +29,8 @@ WORD_CLASSES = {
     "report": "said says wrote called quoted reported sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 THREAT_WEIGHT = 0.5
-#: Most labelled documents to learn from, and most insults learned.
-SAMPLE_ROWS, MAX_TERMS = 20_000, 5_000
+#: Most labelled documents to learn from; their words bound the number of insults learned.
+SAMPLE_ROWS = 20_000
 #: An insult stands in so many toxic documents at least, and is so many times as frequent there as elsewhere.
 LEAST_DOCS, LEAST_RATIO = 3, 24
 
@@ -117,7 +117,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * total + self.offset))))
 
 
-def learn_insults(labelled: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, float]:
+def learn_insults(labelled: DataFrame) -> dict[str, float]:
     """Words that mark toxic documents, weighted by how far they pass ``LEAST_RATIO``, from rows of ``text`` and ``toxic``."""
     words = (labelled.select("toxic", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))).alias("word"))
@@ -127,7 +127,7 @@ def learn_insults(labelled: DataFrame, max_terms: int = MAX_TERMS) -> dict[str,
     n_toxic, n_other = (sizes[0] or 0) + 1, (sizes[1] or 0) + 1
     ratio = (F.col("toxic") + 0.5) / n_toxic / ((F.col("other") + 1) / n_other)
     top = words.select("word", F.log(ratio / LEAST_RATIO).alias("weight")).where(F.col("weight") > 0)
-    return {row.word: row.weight for row in top.orderBy(F.desc("weight"), "word").limit(max_terms).collect()}
+    return {row.word: row.weight for row in top.collect()}
 
 
 def calibrate(totals: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
