@@ -15,13 +15,13 @@ import argparse
 import inspect
 import sys
 
-from shoplens.plans import pipelines, sales, shop
+from shoplens.plans import insights, pipelines, products, sales, shop, shop_database
 
 
 def jobs() -> dict:
     """Every public ``job(spark, data_dir, ...)`` of the plans modules, by name."""
     found = {}
-    for module in (sales, shop, pipelines):
+    for module in (sales, shop, pipelines, shop_database, products, insights):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
