@@ -95,15 +95,17 @@ def merge_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(orders_path)
 
 
-def merge_orders(spark: SparkSession, staged_lines: DataFrame, orders_path: str) -> int:
-    """Append to the order table at ``orders_path`` the first staged line of each new order id.
-
-    Order dates are parsed month first.  Returns the number of appended orders.
-    """
+def new_orders(spark: SparkSession, staged_lines: DataFrame, orders_path: str) -> DataFrame:
+    """The first staged line of each order id that the order table at ``orders_path`` lacks, dated month first."""
     landed = staged_lines.withColumn("order_date", parse_month_first("order_date"))
     fresh = normalize.absent_rows(spark.read.parquet(orders_path),
                                   landed.select("row_id", *MERGE_COLUMNS), "order_id", "row_id")
-    fresh = materialize(fresh, "new_orders")
+    return materialize(fresh, "new_orders")
+
+
+def merge_orders(spark: SparkSession, staged_lines: DataFrame, orders_path: str) -> int:
+    """Append :func:`new_orders` to the order table at ``orders_path``; return their number."""
+    fresh = new_orders(spark, staged_lines, orders_path)
     fresh.write.mode("append").parquet(orders_path)
     return fresh.count()
 
