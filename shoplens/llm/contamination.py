@@ -3,7 +3,8 @@
 Benchmark items are cut into windows of consecutive words, which go to every
 task as a set of hashes.  The tasks slide the same windows over each document,
 compare the words of every hit, and mark the document's words that lie in a
-benchmark window.
+benchmark window.  Of a benchmark too large for that, every task gets a sketch of
+the hashes, and the few windows that pass it are joined with the benchmark's.
 """
 
 from __future__ import annotations
@@ -16,15 +17,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.sketch import build_sketch
 from shoplens.llm.tables import map_batches, read_table, utf8
 from shoplens.llm.word_hashes import (
-    LOWER, NOT_ALPHANUMERIC, covered_words, growing_windows, word_hashes, word_spans)
+    LOWER, NOT_ALPHANUMERIC, covered_words, growing_windows, window_hashes, word_hashes, word_spans)
+from shoplens.session import materialize
 
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one in so many of its words is in a benchmark window.
 WORDS_PER_HIT = 20
-#: Most characters of benchmark text whose windows go to the tasks at once.
-BLOCK_CHARS = 2_000_000
+#: Most characters of benchmark text whose windows go to every task; those of more text are joined.
+INDEX_CHARS = 2_000_000
+#: Sketch cells per character of benchmark text, about 20 per window, so that one in 400 other windows passes.
+_CELLS_PER_CHAR = 3.2
+_FOUND = "text string, n_words long, hits array<struct<start: int, end: int>>, items array<string>"
 
 _SPACED = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 
@@ -72,62 +78,101 @@ class WindowIndex:
         return len(hashes), hit, items
 
 
-def _item_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int) -> list[DataFrame]:
-    """The benchmark in blocks whose text is small enough to send to every task."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + size // block_chars
-    if blocks == 1:
-        return [items]
-    block = F.pmod(F.xxhash64("text"), F.lit(2 * blocks))
-    return [items.where(block == number) for number in range(2 * blocks)]
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
                        text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                       window: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                       window: int = WINDOW_WORDS, index_chars: int = INDEX_CHARS) -> DataFrame:
     """Per document: its words, those inside benchmark windows, and the items found.
 
     Returns ``doc_id, text, n_words, hits, items``; ``hits`` lists runs of hit
     words as ``start, end`` (end exclusive) and ``items`` the sorted ids of the
-    items.  A benchmark larger than ``block_chars`` is compared block after
-    block.  NULL and empty texts have no words, items without words have no
-    windows, an item without an id marks words but is not listed, and repeated
-    documents are each reported.  Other columns are ignored.
+    items.  The windows of a benchmark of up to ``index_chars`` characters go to
+    every task, those of a larger one are joined, with the same result.  NULL and
+    empty texts have no words, texts may be of any length, items without words
+    have no windows, an item without an id marks words but is not listed, and
+    repeated documents are each reported.  Other columns are ignored.
     """
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = found.withColumns({"n_words": F.lit(0).cast("long"),
-                               "hits": F.expr("cast(array() as array<struct<start: int, end: int>>)"),
-                               "items": F.expr("cast(array() as array<string>)")})
-    id_type = found.schema["doc_id"].dataType.simpleString()
-    for block in _item_blocks(benchmark, item_col, item_text_col, block_chars):
-        index = WindowIndex([(row.item, (row.text or "").encode()) for row in block.collect()], window)
-        found = map_batches(found, _scanner(docs.sparkSession.sparkContext.broadcast(index)),
-                            f"doc_id {id_type}, text string, n_words long, "
-                            "hits array<struct<start: int, end: int>>, items array<string>")
-    return found
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
+    schema = f"doc_id {found.schema['doc_id'].dataType.simpleString()}, {_FOUND}"
+    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) > index_chars:
+        return map_batches(_joined_windows(found, items, window), _mark_windows, schema)
+    index = WindowIndex([(row.item, (row.text or "").encode()) for row in items.collect()], window)
+    return map_batches(found, _scanner(docs.sparkSession.sparkContext.broadcast(index)), schema)
+
+
+def _runs(hit: np.ndarray) -> list[dict]:
+    edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).tolist()
+    return [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
 def _scanner(index: Broadcast) -> Callable[[pa.RecordBatch], dict]:
-    """Adds the hits of one block of items to those found so far."""
+    """Finds the windows of ``index`` in documents."""
 
     def scan(batch: pa.RecordBatch) -> dict:
         counts, runs, items = [], [], []
-        for text, hits, before in zip(utf8(batch, "text"), batch["hits"].to_pylist(),
-                                      batch["items"].to_pylist(), strict=True):
+        for text in utf8(batch, "text"):
             count, hit, found = index.value.scan(text)
-            for run in hits:
-                hit[run["start"]:run["end"]] = True
-            edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).tolist()
             counts.append(count)
-            runs.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-            items.append(sorted(found.union(before)))
-        return {"doc_id": batch["doc_id"], "text": batch["text"], "n_words": counts, "hits": runs,
-                "items": items}
+            runs.append(_runs(hit))
+            items.append(sorted(found))
+        return {"doc_id": batch["doc_id"], "text": batch["text"], "n_words": counts, "hits": runs, "items": items}
 
     return scan
 
 
+def _joined_windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """``docs`` with the ``windows`` (``start, size``) that the items have too, and the ``items`` that have them."""
+    def keys(text: bytes) -> np.ndarray:
+        hashes = word_hashes(text.translate(LOWER), NOT_ALPHANUMERIC)
+        return np.repeat(window_hashes(hashes, min(size, len(hashes))), 2)  # counted twice, as the sketch tells repeated keys
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        made: dict[str, list] = {"words": [], "size": [], "item": []}
+        for item, text in zip(batch["item"].to_pylist(), utf8(batch, "text"), strict=True):
+            words = normal_words(text)
+            length = min(size, len(words))
+            windows = {b" ".join(words[start:start + length]) for start in range(len(words) - length + 1)} - {b""}
+            made["words"] += windows
+            made["size"] += [length] * len(windows)
+            made["item"] += [item] * len(windows)
+        return made
+
+    windows = materialize(map_batches(items, cut, "words binary, size int, item string", rows=500), "benchmark-windows")
+    sizes = {row.size for row in windows.select(F.col("size")).distinct().collect()}
+    sketch = docs.sparkSession.sparkContext.broadcast(build_sketch(items, keys, cells_per_char=_CELLS_PER_CHAR))
+
+    def candidates(batch: pa.RecordBatch) -> dict:
+        made: dict[str, list] = {"digest": [], "start": [], "length": [], "words": []}
+        for digest, text in zip(batch["digest"].to_pylist(), utf8(batch, "text"), strict=True):
+            words = None
+            for length, found in growing_windows(word_hashes(text.translate(LOWER), NOT_ALPHANUMERIC), sizes):
+                for start in np.flatnonzero(sketch.value.repeated(found)).tolist():
+                    words = words or normal_words(text)
+                    for name, value in zip(made, (digest, start, length, b" ".join(words[start:start + length])), strict=True):
+                        made[name].append(value)
+        return made
+
+    # Hits belong to a text, so copies of a document share them and rows need no id.
+    docs = docs.withColumn("digest", F.sha2("text", 256))
+    passed = map_batches(docs.select("digest", "text"), candidates, "digest string, start int, length int, words binary", rows=500)
+    hits = materialize(passed.distinct().join(windows.select("words").distinct(), "words"), "benchmark-hits")
+    places = hits.groupBy("digest").agg(F.collect_list(F.struct("start", F.col("length").alias("size"))).alias("windows"))
+    owners = (hits.select("digest", "words").distinct().join(windows.where("item is not null"), "words")
+              .select("digest", "item").distinct().groupBy("digest").agg(F.collect_list("item").alias("items")))
+    return docs.join(places.join(owners, "digest", "left"), "digest", "left").select("doc_id", "text", "windows", "items")
+
+
+def _mark_windows(batch: pa.RecordBatch) -> dict:
+    counts, runs = [], []
+    for text, windows in zip(utf8(batch, "text"), batch["windows"].to_pylist(), strict=True):
+        count = len(word_spans(text.translate(LOWER), NOT_ALPHANUMERIC)[0])
+        starts, sizes = (np.array([window[name] for window in windows or []], np.int64) for name in ("start", "size"))
+        counts.append(count)
+        runs.append(_runs(covered_words(starts, sizes, count)))
+    return {"doc_id": batch["doc_id"], "text": batch["text"], "n_words": counts, "hits": runs,
+            "items": [sorted(found or []) for found in batch["items"].to_pylist()]}
+
+
 def n_hit() -> Column:
     """The number of words in the column ``hits``."""
     return F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
@@ -154,8 +199,7 @@ def cut_spans(found: DataFrame) -> DataFrame:
         return {name: batch[name] for name in batch.schema.names} | {"text": texts}
 
     id_type = found.schema["doc_id"].dataType.simpleString()
-    return map_batches(found, cut, f"doc_id {id_type}, text string, n_words long, "
-                                   "hits array<struct<start: int, end: int>>, items array<string>")
+    return map_batches(found, cut, f"doc_id {id_type}, {_FOUND}")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",

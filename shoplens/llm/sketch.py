@@ -87,10 +87,10 @@ def _parts(cells: int, blocks: int) -> int:
 
 
 def build_sketch(rows: DataFrame, keys_of: Callable[[bytes], np.ndarray],
-                 max_bytes: int = MAX_SKETCH_BYTES) -> CountSketch:
+                 max_bytes: int = MAX_SKETCH_BYTES, cells_per_char: float = CELLS_PER_CHAR) -> CountSketch:
     """Count the keys of every ``text`` in the tasks, merge the counts by block and gather the bits."""
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(min(max(chars * CELLS_PER_CHAR / _BLOCK, 1), max(max_bytes * 8 // (2 * _BLOCK), 1)))
+    blocks = int(min(max(chars * cells_per_char / _BLOCK, 1), max(max_bytes * 8 // (2 * _BLOCK), 1)))
 
     def cells(batch: pa.RecordBatch) -> np.ndarray:
         keys, counts = np.unique(np.concatenate([*map(keys_of, utf8(batch, "text"))]), return_counts=True)

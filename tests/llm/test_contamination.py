@@ -38,8 +38,8 @@ def test_matches_plain_search(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string, items long")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     expected = sorted((str(d), *plain_search(t, ITEMS)) for d, t, _ in DOCS)
-    for block_chars in (10**6, 40):
-        rows = find_contamination(docs, items, block_chars=block_chars).withColumn("n_hit", n_hit()).collect()
+    for index_chars in (10**6, 40):
+        rows = find_contamination(docs, items, index_chars=index_chars).withColumn("n_hit", n_hit()).collect()
         assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.items) for r in rows) == expected
 
 
@@ -47,7 +47,8 @@ def test_rule_and_cut(spark):
     docs = spark.createDataFrame([(1, f"Keep this. {PASSAGE}. And that."), (2, "y " * 1000 + PASSAGE)],
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
-    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [2]
+    for index_chars in (10**6, 0):
+        assert [r.doc_id for r in drop_contaminated(docs, items, index_chars=index_chars).collect()] == [2]
     found = find_contamination(docs, items)
     assert {r.doc_id: r.bad for r in found.select("doc_id", is_contaminated().alias("bad")).collect()} == {
         1: True, 2: False}
