@@ -131,7 +131,8 @@ def _listed(spans: str) -> Column:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials of every document: how many of each kind, and where they stand."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda span, n=n: span["order"] == n)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("base", lambda span: span["order"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, n))).cast("long").alias(f"n_{kind}")
               for n, kind in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
                         _listed("found").alias("spans"))
