@@ -9,22 +9,27 @@ stays, and only a line that stays takes others out.
 
 Text without spaces has no words to vary.  Its characters take their place.
 
-All steps are built-in DataFrame functions.
+All steps are built-in DataFrame functions, but for the variants of very long
+lines, whose hashes follow from running sums over the line.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import read_table, small_side
+from shoplens.llm.tables import map_batches, read_table, small_side
+from shoplens.llm.word_hashes import one_unit_out
 from shoplens.session import materialize
 
 #: Shorter lines, such as headings and list marks, are one word apart by chance; only equal ones repeat each other.
 LEAST_WORDS = 8
-#: Fewer words than that are compared by character if they are so long on average, and the line is no longer than this.
-#: Longer lines without spaces are encoded data, of which only equal lines are repeats.
-UNSPACED_CHARS, MOST_UNSPACED = 15, 4096
+#: Fewer words than that are compared by character if they are so long on average.
+UNSPACED_CHARS = 15
+#: Lines of more words, or characters, are varied by running sums; hashing every variant by itself takes the square of that.
+LONG_UNITS = 4096
 _SPACES = "\t\u00a0\u3000"
 
 
@@ -42,7 +47,7 @@ def with_units(lines: DataFrame, least_words: int) -> DataFrame:
         return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
     spaced = F.translate("line", _SPACES, " " * len(_SPACES))
-    unspaced = ((count(spaced) < least_words) & F.length("line").between(least_words, MOST_UNSPACED)
+    unspaced = ((count(spaced) < least_words) & (F.length("line") >= least_words)
                 & (F.length("line") >= UNSPACED_CHARS * count(spaced)))
     others = F.when(unspaced, F.regexp_replace(spaced, "(?<=.)(?=.)", " ")).otherwise(spaced)
     # Most lines have enough words between spaces and are taken as they are.
@@ -113,6 +118,19 @@ def resolve_near_lines(members: DataFrame) -> DataFrame:
             .groupBy("place").agg(F.min(_fitting("kept")).alias("kept")))
 
 
+def vary_long_lines(lines: DataFrame) -> DataFrame:
+    """The variants of ``lines`` (``place, units``) as ``place, kind, variant``, in time that grows with their length."""
+    def vary(batch: pa.RecordBatch) -> dict:
+        hashes = one_unit_out(batch["units"][0].as_py().encode())
+        kinds = np.repeat([0, 1, 2], [len(found) for found in hashes])
+        return {"place": batch["place"].take(pa.array(np.zeros_like(kinds))),
+                "kind": pa.array(["changed", "shorter", "whole"]).take(pa.array(kinds)),
+                "variant": np.concatenate(hashes).view(np.int64)}
+
+    place = lines.schema["place"].dataType.simpleString()
+    return map_batches(lines.select("place", "units"), vary, f"place {place}, kind string, variant long", 1)
+
+
 def near_lines(docs: DataFrame, firsts: DataFrame, least_words: int) -> DataFrame:
     """First occurrences that are one word apart from an earlier one that stays, as ``place, kept``."""
     ends = firsts.select("place", F.explode("ends").alias("end"))
@@ -130,11 +148,14 @@ def near_lines(docs: DataFrame, firsts: DataFrame, least_words: int) -> DataFram
     place = F.col("position")
     before, after = words(place - 1), words(place - F.col("n_words"))
     shorter = F.when(place == 1, after).when(place == F.col("n_words"), before).otherwise(F.concat_ws(" ", before, after))
+    # Lines of one word more than the bound are varied both ways, so they meet those on either side of it.
+    short = lines.where(F.col("n_words") <= LONG_UNITS + 1)
     variants = materialize(
-        lines.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("n_words"))))
+        short.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("n_words"))))
         .select("place", F.xxhash64(shorter).alias("shorter"), F.xxhash64(before, after).alias("changed"))
         .unpivot("place", ["shorter", "changed"], "kind", "variant")
-        .union(lines.select("place", F.lit("whole"), F.xxhash64("units"))), "line-variants")
+        .union(short.select("place", F.lit("whole"), F.xxhash64("units")))
+        .union(vary_long_lines(lines.where(F.col("n_words") > LONG_UNITS))), "line-variants")
     # Counted first, so a variant of very many lines is a few rows until the few shared ones are joined back.
     kinds = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _FITTING]
     common = materialize(variants.groupBy("variant").agg(*kinds).where("changed > 1 or (whole > 0 and shorter > 0)")
@@ -154,7 +175,7 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     repeats an earlier one that stays when they are equal, or when both have
     ``least_words`` words or more and are one word apart; the earliest such line
     is named.  Long lines of few words, as in text without spaces, are compared by
-    character, up to ``MOST_UNSPACED`` of them.  Blank lines repeat nothing.
+    character.  Blank lines repeat nothing.
     Documents without an id or text have no lines here, rows with the same id do
     not repeat each other's lines of the same number, texts may be of any length,
     and other columns are ignored.

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from shoplens.llm import lines
 from shoplens.llm.lines import drop_repeated_lines, repeated_lines
 
 
@@ -79,7 +82,16 @@ def test_text_without_spaces_is_compared_by_character(spark):
     rows = [text, text.replace("長", "短"), text.replace("空白の", ""), "a" * 20_000, "a" * 20_001,
             "one\ttwo\tthree\tfour\tfive\tsix\tseven\teight", "one\ttwo\tthree\tfour\t5\tsix\tseven\teight"]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-    assert sorted(map(tuple, repeated_lines(docs).collect())) == [(1, 0, 0, 0, False), (6, 0, 5, 0, False)]
+    assert sorted(map(tuple, repeated_lines(docs).collect())) == [
+        (1, 0, 0, 0, False), (4, 0, 3, 0, False), (6, 0, 5, 0, False)]
+
+
+@pytest.mark.parametrize("bound", [0, 8, 11])
+def test_long_lines_are_varied_alike(spark, monkeypatch, bound):
+    monkeypatch.setattr(lines, "LONG_UNITS", bound)
+    rows = odd_documents()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place string")
+    assert sorted(set(map(tuple, repeated_lines(docs, least_words=5).collect()))) == sorted(plain_repeats(rows, 5))
 
 
 def test_dropping_lines(spark):
