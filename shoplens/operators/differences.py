@@ -2,23 +2,30 @@
 
 Rows are dealt to buckets by their hash.  Each bucket is summed up in a row count
 and a checksum that doesn't depend on the order of its rows, so every task sends
-a few numbers per bucket.  Only rows of buckets whose sums differ are compared.
+a few numbers per bucket.  In buckets whose sums differ the hashes of rows are
+counted, and only rows whose hash one side has more often are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.session import materialize
 
 #: More buckets leave fewer equal rows beside a different one, at some memory per task.
 BUCKETS = 1 << 16
+#: Most differing hashes that are sent whole to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns of ``df``.  It passes over NULL, so which columns are NULL is hashed too."""
+    return F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
 
 
 def _hashed(df: DataFrame) -> DataFrame:
-    """``df`` with ``_hash``.  A hash passes over NULL, so which columns are NULL is hashed too."""
-    return df.withColumn("_hash", F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns]))
+    return df.withColumn("_hash", row_hash(df))
 
 
 def differing_buckets(source: DataFrame, copy: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -46,13 +53,18 @@ def differing_rows(source: DataFrame, copy: DataFrame, found: DataFrame, buckets
     lacks; repeated rows count each time, and NULL equals NULL.
     """
     wanted = F.broadcast(found.where("bucket is not null").select("bucket"))  # never more rows than buckets
-
-    def side(df: DataFrame, number: int) -> DataFrame:
-        chosen = _hashed(df).withColumn("bucket", F.pmod("_hash", F.lit(buckets))).join(wanted, "bucket", "left_semi")
-        return chosen.select(*source.columns, F.lit(number).alias("_copied"))
-
-    counts = side(source, -1).union(side(copy, 1)).groupBy(*source.columns).agg(F.sum("_copied").alias("_more"))
-    return counts.where("_more <> 0").select(
+    sides = [_hashed(df.select(*source.columns)).withColumn("_copied", F.lit(number)) for df, number in ((source, -1), (copy, 1))]
+
+    def more_often(rows: list[DataFrame], *columns: str) -> DataFrame:
+        return rows[0].union(rows[1]).groupBy(*columns).agg(F.sum("_copied").alias("_more")).where("_more <> 0")
+
+    # Most rows of these buckets are equal too: whole rows are moved only where their hashes differ in number.
+    chosen = [side.select("_hash", "_copied", F.pmod("_hash", F.lit(buckets)).alias("bucket"))
+              .join(wanted, "bucket", "left_semi").select("_hash", "_copied") for side in sides]
+    hashes = materialize(more_often(chosen, "_hash").select("_hash"), "differing_hashes")
+    few = F.broadcast(hashes) if hashes.count() <= BROADCAST_ROWS else hashes
+    counts = more_often([side.join(few, "_hash", "left_semi").drop("_hash") for side in sides], *source.columns)
+    return counts.select(
         *source.columns, F.greatest(-F.col("_more"), F.lit(0)).alias("missing"), F.greatest("_more", F.lit(0)).alias("extra"))
 
 
