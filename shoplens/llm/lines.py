@@ -9,26 +9,23 @@ stays, and only a line that stays takes others out.
 
 Text without spaces has no words to vary.  Its characters take their place.
 
-All steps are built-in DataFrame functions, but for the variants of very long
-lines, whose hashes follow from running sums over the line.
+All steps are built-in DataFrame functions.  The variants of very long lines are
+hashed by running totals over the line.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import map_batches, read_table, small_side
-from shoplens.llm.word_hashes import one_unit_out
+from shoplens.llm.tables import read_table, small_side
 from shoplens.session import materialize
 
 #: Shorter lines, such as headings and list marks, are one word apart by chance; only equal ones repeat each other.
 LEAST_WORDS = 8
 #: Fewer words than that are compared by character if they are so long on average.
 UNSPACED_CHARS = 15
-#: Lines of more words, or characters, are varied by running sums; hashing every variant by itself takes the square of that.
+#: Lines of more words, or characters, are varied by running totals; hashing every variant by itself takes the square of that.
 LONG_UNITS = 4096
 _SPACES = "\t\u00a0\u3000"
 
@@ -119,16 +116,24 @@ def resolve_near_lines(members: DataFrame) -> DataFrame:
 
 
 def vary_long_lines(lines: DataFrame) -> DataFrame:
-    """The variants of ``lines`` (``place, units``) as ``place, kind, variant``, in time that grows with their length."""
-    def vary(batch: pa.RecordBatch) -> dict:
-        hashes = one_unit_out(batch["units"][0].as_py().encode())
-        kinds = np.repeat([0, 1, 2], [len(found) for found in hashes])
-        return {"place": batch["place"].take(pa.array(np.zeros_like(kinds))),
-                "kind": pa.array(["changed", "shorter", "whole"]).take(pa.array(kinds)),
-                "variant": np.concatenate(hashes).view(np.int64)}
-
-    place = lines.schema["place"].dataType.simpleString()
-    return map_batches(lines.select("place", "units"), vary, f"place {place}, kind string, variant long", 1)
+    """The variants of ``lines`` (``place, units``) as ``place, kind, variant``, in time that grows with their length.
+
+    A line's hash combines one of each unit and its position by exclusive or, so a unit can be taken
+    out of it again.  Without the unit's place, the units after it are hashed one position earlier.
+    """
+    line = Window.partitionBy("place", "line")
+    before = line.orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    units = (lines.select("place", F.xxhash64("units").alias("line"), F.posexplode(F.split("units", " ")).alias("position", "unit"))
+             .select("place", "line", "position", F.xxhash64("position", "unit").alias("here"),
+                     F.xxhash64(F.col("position") - 1, "unit").alias("earlier")))
+    hashed = units.select(
+        "place", "position", "here", F.bit_xor("here").over(line).alias("all"),
+        F.bit_xor("here").over(before).bitwiseXOR(F.col("here")).alias("first"),
+        F.bit_xor("earlier").over(line).bitwiseXOR(F.bit_xor("earlier").over(before)).alias("rest"))
+    return hashed.select(
+        "place", F.xxhash64("position", F.col("all").bitwiseXOR(F.col("here"))).alias("changed"),
+        F.col("first").bitwiseXOR(F.col("rest")).alias("shorter"), F.when(F.col("position") == 0, F.col("all")).alias("whole"),
+    ).unpivot("place", ["changed", "shorter", "whole"], "kind", "variant").where("variant is not null")
 
 
 def near_lines(docs: DataFrame, firsts: DataFrame, least_words: int) -> DataFrame:

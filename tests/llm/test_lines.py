@@ -94,6 +94,19 @@ def test_long_lines_are_varied_alike(spark, monkeypatch, bound):
     assert sorted(set(map(tuple, repeated_lines(docs, least_words=5).collect()))) == sorted(plain_repeats(rows, 5))
 
 
+def test_long_lines_are_varied_without_python(spark):
+    rows = spark.createDataFrame([("a b c",), ("a c",), ("a x c",)], "units string").selectExpr("units as place", "units")
+    found = lines.vary_long_lines(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "InArrow" not in plan and "InPandas" not in plan
+    variants = {}
+    for row in found.collect():
+        variants.setdefault((row.place, row.kind), set()).add(row.variant)
+    assert len(variants["a b c", "changed"]) == 3 and len(variants["a b c", "shorter"]) == 3
+    assert variants["a c", "whole"] == variants["a b c", "shorter"] & variants["a x c", "shorter"]
+    assert len(variants["a b c", "changed"] & variants["a x c", "changed"]) == 1
+
+
 def test_dropping_lines(spark):
     line = "one two three four five six seven eight"
     docs = spark.createDataFrame(
